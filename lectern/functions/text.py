@@ -7,15 +7,22 @@ data to distinct values wherever possible.
 
 from __future__ import annotations
 
+import sys
+
 import decimal
 import math
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python tasks; ship their code with the task so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col

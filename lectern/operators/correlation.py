@@ -2,53 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.stats import covariance_pop, multiple_r, pair_count, partial_r, pearson, semi_partial_r
 
 
+def _pairs_long(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """One row per input row and pair: (pair, x, y).
+
+    Statistics over many pairs are computed as one small grouped aggregate over this long form
+    rather than as one very wide aggregate: the per-task partial aggregate holds one row per
+    pair, and the plan stays within whole-stage code generation, which a wide aggregate of a
+    hundred moment buffers does not.
+    """
+    rows = [F.struct(F.lit(i).alias("pair"), F.col(x).alias("x"), F.col(y).alias("y")) for i, (x, y) in enumerate(pairs)]
+    return df.select(F.inline(F.array(*rows)))
+
+
+def _label(values: list, pair: Column) -> Column:
+    """The label of a pair id, looked up in a literal array."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), pair + 1)
+
+
 def correlations_with_target(df: DataFrame, target: str, factors: list[str]) -> DataFrame:
     """Per factor (in the given order, ord from 1): rows used and Pearson r with ``target``.
 
-    Each pair drops its own NULL rows. One aggregate computes every factor.
+    Each pair drops its own NULL rows. One scan computes every factor.
     """
-    aggs = []
-    for i, f in enumerate(factors):
-        aggs += [pair_count(target, f).alias(f"n{i}"), pearson(target, f).alias(f"r{i}")]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(i + 1).alias("ord"), F.lit(f).alias("factor"), F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("r"))
-        for i, f in enumerate(factors)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(target, f) for f in factors]
+    stats = _pairs_long(df, pairs).groupBy("pair").agg(pair_count("x", "y").alias("n"), pearson("x", "y").alias("r"))
+    return stats.select((F.col("pair") + 1).alias("ord"), _label(factors, F.col("pair")).alias("factor"), "n", "r")
 
 
 def covariance_pairs(df: DataFrame, target: str, factors: list[str]) -> DataFrame:
     """Per factor: rows where both values are present and the population covariance with ``target``."""
-    aggs = []
-    for i, f in enumerate(factors):
-        aggs += [pair_count(target, f).alias(f"n{i}"), covariance_pop(target, f).alias(f"c{i}")]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(f).alias("factor"), F.col(f"n{i}").alias("n"), F.col(f"c{i}").alias("cov"))
-        for i, f in enumerate(factors)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(target, f) for f in factors]
+    stats = _pairs_long(df, pairs).groupBy("pair").agg(pair_count("x", "y").alias("n"), covariance_pop("x", "y").alias("cov"))
+    return stats.select(_label(factors, F.col("pair")).alias("factor"), "n", "cov")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r and pair counts for every unordered pair of ``columns`` (col_x < col_y by name)."""
     pairs = [(x, y) for x in sorted(columns) for y in sorted(columns) if x < y]
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        aggs += [pair_count(x, y).alias(f"n{i}"), pearson(x, y).alias(f"r{i}")]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("r"))
-        for i, (x, y) in enumerate(pairs)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    stats = _pairs_long(df, pairs).groupBy("pair").agg(pair_count("x", "y").alias("n"), pearson("x", "y").alias("r"))
+    return stats.select(
+        _label([x for x, _ in pairs], F.col("pair")).alias("col_x"),
+        _label([y for _, y in pairs], F.col("pair")).alias("col_y"),
+        "n",
+        "r",
+    )
 
 
 def correlations_by_group(df: DataFrame, group: str, target: str, factors: dict[str, str]) -> DataFrame:

@@ -8,13 +8,20 @@ task (``mapInPandas``), so the whole query stays lazy and nothing row-level leav
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python tasks; ship their code with the task so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Smallest eigenvalue of the factors' correlation matrix below which the fit is not unique.
 COLLINEAR = 1e-10
 # Residual variance, relative to the original, below which a residual series has no spread.

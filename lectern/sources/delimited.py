@@ -83,6 +83,17 @@ def telemetry_tokens(line: Column) -> Column:
     return F.split(line, ";", -1)
 
 
+def with_tokens(lines: DataFrame, tokens: Column, name: str = "_t") -> DataFrame:
+    """Add the split fields of each line as column ``name``, computed once per line.
+
+    The split is produced by a one-element ``explode``: filters on values derived from it (such
+    as ``reason IS NULL``) then stay above the split instead of being pushed down with the
+    split inlined once per field reference, which would re-run the regular expression many
+    times per line.
+    """
+    return lines.select("*", F.explode(F.array(tokens)).alias(name))
+
+
 def _tok(tokens: Column, i: int) -> Column:
     return F.try_element_at(tokens, F.lit(i + 1))
 
@@ -219,12 +230,8 @@ def parse_source(lines: DataFrame, source: str) -> DataFrame:
     ``lines`` must already be free of header lines. Columns: line_id, line, reason, fields...
     """
     reason_of, fields_of, tokens_of = _RULES[source]
-    tokens = tokens_of(F.col("line"))
-    return (
-        lines.filter(F.col("source") == source)
-        .select("line_id", "line", tokens.alias("_t"))
-        .select("line_id", "line", reason_of(F.col("_t")).alias("reason"), *fields_of(F.col("_t")))
-    )
+    split = with_tokens(lines.filter(F.col("source") == source).select("line_id", "line"), tokens_of(F.col("line")))
+    return split.select("line_id", "line", reason_of(F.col("_t")).alias("reason"), *fields_of(F.col("_t")))
 
 
 def scan_source(raw: DataFrame, source: str) -> DataFrame:
@@ -244,11 +251,16 @@ def quarantine(raw: DataFrame, source: str) -> DataFrame:
     )
 
 
-def line_reason(source: Column, line: Column) -> Column:
-    """Why a line is invalid for its source (NULL when valid); any unknown source is invalid."""
+def line_tokens(source: Column, line: Column) -> Column:
+    """The raw fields of a line by the rules of its source."""
+    return F.when(source == TELEMETRY, telemetry_tokens(line)).otherwise(csv_tokens(line))
+
+
+def line_reason(source: Column, tokens: Column) -> Column:
+    """Why a line is invalid for its source (NULL when valid), from its :func:`line_tokens`."""
     out = None
-    for name, (reason_of, _, tokens_of) in _RULES.items():
-        branch = reason_of(tokens_of(line))
+    for name, (reason_of, _, _) in _RULES.items():
+        branch = reason_of(tokens)
         out = F.when(source == name, branch) if out is None else out.when(source == name, branch)
     return out.otherwise(F.lit("unknown source"))
 
@@ -256,12 +268,11 @@ def line_reason(source: Column, line: Column) -> Column:
 def malformed_line_report(raw: DataFrame) -> DataFrame:
     """Every raw line that is neither a dropped header nor valid for its source, with a reason.
 
-    One pass over all lines: the header test and the per-source rules run in one projection.
+    One pass over all lines: each line is split once, then checked by its source's rules.
     """
-    lines = drop_header_rows(raw)
-    return (
-        lines.select("line_id", "source", "line", line_reason(F.col("source"), F.col("line")).alias("reason"))
-        .filter(F.col("reason").isNotNull())
+    split = with_tokens(drop_header_rows(raw), line_tokens(F.col("source"), F.col("line")))
+    return split.select("line_id", "source", "line", line_reason(F.col("source"), F.col("_t")).alias("reason")).filter(
+        F.col("reason").isNotNull()
     )
 
 
