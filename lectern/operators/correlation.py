@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.functions.stats import covariance_pop, multiple_r, pair_count, partial_r, pearson, semi_partial_r
 
 
-def _pairs_long(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+def pairs_long(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """One row per input row and pair: (pair, x, y).
 
     Statistics over many pairs are computed as one small grouped aggregate over this long form
@@ -20,7 +20,7 @@ def _pairs_long(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     return df.select(F.inline(F.array(*rows)))
 
 
-def _label(values: list, pair: Column) -> Column:
+def pair_label(values: list, pair: Column) -> Column:
     """The label of a pair id, looked up in a literal array."""
     return F.element_at(F.array(*[F.lit(v) for v in values]), pair + 1)
 
@@ -31,24 +31,24 @@ def correlations_with_target(df: DataFrame, target: str, factors: list[str]) ->
     Each pair drops its own NULL rows. One scan computes every factor.
     """
     pairs = [(target, f) for f in factors]
-    stats = _pairs_long(df, pairs).groupBy("pair").agg(pair_count("x", "y").alias("n"), pearson("x", "y").alias("r"))
-    return stats.select((F.col("pair") + 1).alias("ord"), _label(factors, F.col("pair")).alias("factor"), "n", "r")
+    stats = pairs_long(df, pairs).groupBy("pair").agg(pair_count("x", "y").alias("n"), pearson("x", "y").alias("r"))
+    return stats.select((F.col("pair") + 1).alias("ord"), pair_label(factors, F.col("pair")).alias("factor"), "n", "r")
 
 
 def covariance_pairs(df: DataFrame, target: str, factors: list[str]) -> DataFrame:
     """Per factor: rows where both values are present and the population covariance with ``target``."""
     pairs = [(target, f) for f in factors]
-    stats = _pairs_long(df, pairs).groupBy("pair").agg(pair_count("x", "y").alias("n"), covariance_pop("x", "y").alias("cov"))
-    return stats.select(_label(factors, F.col("pair")).alias("factor"), "n", "cov")
+    stats = pairs_long(df, pairs).groupBy("pair").agg(pair_count("x", "y").alias("n"), covariance_pop("x", "y").alias("cov"))
+    return stats.select(pair_label(factors, F.col("pair")).alias("factor"), "n", "cov")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r and pair counts for every unordered pair of ``columns`` (col_x < col_y by name)."""
     pairs = [(x, y) for x in sorted(columns) for y in sorted(columns) if x < y]
-    stats = _pairs_long(df, pairs).groupBy("pair").agg(pair_count("x", "y").alias("n"), pearson("x", "y").alias("r"))
+    stats = pairs_long(df, pairs).groupBy("pair").agg(pair_count("x", "y").alias("n"), pearson("x", "y").alias("r"))
     return stats.select(
-        _label([x for x, _ in pairs], F.col("pair")).alias("col_x"),
-        _label([y for _, y in pairs], F.col("pair")).alias("col_y"),
+        pair_label([x for x, _ in pairs], F.col("pair")).alias("col_x"),
+        pair_label([y for _, y in pairs], F.col("pair")).alias("col_y"),
         "n",
         "r",
     )

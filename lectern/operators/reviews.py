@@ -78,6 +78,12 @@ def build_catalog(books: DataFrame, readers: DataFrame, ratings: DataFrame) -> D
     )
 
 
+def catalog_without_reviews(books: DataFrame) -> DataFrame:
+    """Every book with an empty review list: the starting point of an incrementally built catalog."""
+    empty = F.array().cast(T.ArrayType(REVIEW, False))
+    return books.select("isbn", "title", "author", "year", "publisher", empty.alias("ratings"))
+
+
 def explode_catalog(catalog: DataFrame) -> DataFrame:
     """One row per nested review with the book's isbn and year; books without reviews give none."""
     return catalog.select("isbn", "year", F.inline("ratings"))

@@ -1,120 +1,57 @@
 """A stored catalog kept current by merging batches of ratings into it instead of rebuilding it.
 
-Layout under the table folder::
-
-    catalog/bucket=<k>/...   the catalog rows, hash-bucketed by isbn
-    staging/<batch>/...      rebuilt buckets of a batch being merged
-    log/<batch>/             one small table per batch: 'prepared', then 'committed'
-
-A merge rebuilds only the buckets holding books that the batch reviews: it reads those bucket
-partitions (partition pruning), adds the batch's reviews to each affected book's list, keeps the
-list in the catalog's order, writes the result to a staging folder, records 'prepared', swaps
-the staged buckets into the catalog with a dynamic partition overwrite, and records 'committed'.
-Re-running a committed batch changes nothing; re-running after a failure before 'prepared'
-recomputes the staging from the untouched catalog, and after 'prepared' it repeats the swap
-from the same staged files, so every step is safe to repeat.
+The catalog is a :class:`~lectern.sources.keyed_table.KeyedTable` keyed by isbn. A merge adds a
+batch's reviews to the lists of the books it reviews, keeping each list in the catalog's order,
+and rewrites only the hash buckets holding those books. Each batch id is applied once:
+re-merging a committed batch changes nothing, and a merge interrupted at any step can be re-run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from lectern.operators import reviews as rv
 from lectern.plans import reviews as review_tables
-from lectern.schemas import REVIEW
+from lectern.schemas import CATALOG, REVIEW
 from lectern.session import work_dir
+from lectern.sources.keyed_table import KeyedTable
 
 CATALOG_COLUMNS = ["isbn", "title", "author", "year", "publisher", "ratings"]
 
 
-def bucket_of(isbn: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(isbn), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table exists at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def create_catalog_table(catalog: DataFrame, root: str, buckets: int = 64) -> None:
-    """Store ``catalog`` under ``root/catalog`` partitioned into ``buckets`` hash buckets of isbn."""
-    (
-        catalog.select(*CATALOG_COLUMNS, bucket_of(F.col("isbn"), buckets).alias("bucket"))
-        .repartition("bucket")
-        .write.mode("errorifexists")
-        .partitionBy("bucket")
-        .parquet(f"{root}/catalog")
-    )
-    meta = catalog.sparkSession.createDataFrame([(buckets,)], "buckets int")
-    meta.write.mode("errorifexists").parquet(f"{root}/meta")
+def create_catalog_table(catalog: DataFrame, root: str, buckets: int = 64) -> KeyedTable:
+    """Store ``catalog`` at ``root`` as a keyed table of ``buckets`` hash buckets of isbn."""
+    return KeyedTable.create(catalog.sparkSession, root, CATALOG, ["isbn"], buckets, initial=catalog.select(*CATALOG_COLUMNS))
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The stored catalog, in the columns of the catalog."""
-    return spark.read.parquet(f"{root}/catalog").select(*CATALOG_COLUMNS)
-
+    """The stored catalog."""
+    return KeyedTable(spark, root).read()
 
-def batch_state(spark: SparkSession, root: str, batch_id: str) -> str | None:
-    """'committed', 'prepared' or None for a batch id."""
-    states = []
-    for state in ("committed", "prepared"):
-        if _exists(spark, f"{root}/log/{batch_id}/{state}"):
-            states.append(state)
-    return states[0] if states else None
 
-
-def _mark(spark: SparkSession, root: str, batch_id: str, state: str) -> None:
-    row = spark.createDataFrame([(batch_id, state, dt.datetime.now(dt.timezone.utc))], "batch string, state string, at timestamp")
-    row.coalesce(1).write.mode("overwrite").parquet(f"{root}/log/{batch_id}/{state}")
+def _add_reviews(current: DataFrame, added: DataFrame) -> DataFrame:
+    empty = F.array().cast(T.ArrayType(REVIEW, False))
+    return current.join(added.select("isbn", F.col("ratings").alias("_added")), "isbn", "left").select(
+        *CATALOG_COLUMNS[:-1],
+        F.sort_array(F.concat(F.col("ratings"), F.coalesce(F.col("_added"), empty))).alias("ratings"),
+        "bucket",
+    )
 
 
 def merge_ratings(spark: SparkSession, root: str, books: DataFrame, readers: DataFrame, batch: DataFrame, batch_id: str) -> bool:
     """Merge a batch of ratings into the stored catalog at ``root``; False when already merged.
 
-    Only buckets that hold a book reviewed by the batch are read and rewritten.
+    Only the batch's reviews (known reader and known book) are added; only buckets holding a
+    reviewed book are read and rewritten.
     """
-    state = batch_state(spark, root, batch_id)
-    if state == "committed":
-        return False
-    buckets = spark.read.parquet(f"{root}/meta").first()["buckets"]
-    staging = f"{root}/staging/{batch_id}"
-    if state is None:
-        added = rv.collect_ratings(
-            rv.attach_reviewers(rv.ratings_of_known_books(batch.select("user_id", "isbn", "rating"), books), readers)
-        ).select("isbn", F.col("ratings").alias("_added"), bucket_of(F.col("isbn"), buckets).alias("bucket"))
-        # At most ``buckets`` small integers come back, which lets the read prune partitions.
-        touched = [r["bucket"] for r in added.select("bucket").distinct().collect()]
-        if touched:
-            current = spark.read.parquet(f"{root}/catalog").filter(F.col("bucket").isin(touched))
-            empty = F.array().cast(T.ArrayType(REVIEW, False))
-            merged = current.join(added.drop("bucket"), "isbn", "left").select(
-                *CATALOG_COLUMNS[:-1],
-                F.sort_array(F.concat(F.col("ratings"), F.coalesce(F.col("_added"), empty))).alias("ratings"),
-                "bucket",
-            )
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        _mark(spark, root, batch_id, "prepared")
-    if _exists(spark, staging):
-        (
-            spark.read.parquet(staging)
-            .select(*CATALOG_COLUMNS, "bucket")
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{root}/catalog")
-        )
-    _mark(spark, root, batch_id, "committed")
-    return True
+    added = rv.collect_ratings(
+        rv.attach_reviewers(rv.ratings_of_known_books(batch.select("user_id", "isbn", "rating"), books), readers)
+    ).select("isbn", "ratings")
+    return KeyedTable(spark, root).merge(added, batch_id, _add_reviews)
 
 
 SPLIT_AT = dt.datetime(2004, 1, 1, tzinfo=dt.timezone.utc)

@@ -17,7 +17,7 @@ def telemetry(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "telemetry").select(*TELEMETRY_COLUMNS)
 
 
-def _r(x: str, y: str) -> str:
+def pearson_sql(x: str, y: str) -> str:
     """Reference SQL for the population Pearson r of x and y, NULL when undefined."""
     return (
         f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
@@ -43,9 +43,9 @@ _COMPAT_SQL = f"""sqrt({_g(f"(a*a + b*b - 2*a*b*c) / {_g('1 - c')}")}) AS multip
        (a - a*c) / sqrt({_g('(1 - a*a) * (1 - c*c)')}) AS partial_r_compat,
        (a - a*c) / sqrt({_g('1 - c*c')}) AS semi_partial_r_compat"""
 
-_ABC_SQL = f"""count(*) AS n, {_r('energy_rate', 'wifi_link_speed')} AS a,
-         {_r('energy_rate', 'wifi_signal_strength')} AS b,
-         {_r('wifi_link_speed', 'wifi_signal_strength')} AS c"""
+_ABC_SQL = f"""count(*) AS n, {pearson_sql('energy_rate', 'wifi_link_speed')} AS a,
+         {pearson_sql('energy_rate', 'wifi_signal_strength')} AS b,
+         {pearson_sql('wifi_link_speed', 'wifi_signal_strength')} AS c"""
 
 
 PROJECT_METRICS_SQL = (
@@ -67,7 +67,13 @@ def filter_valid_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ENERGY_CORRELATIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT {i + 1} AS ord, '{f}' AS factor, {_r(TARGET, f)} AS r FROM telemetry" for i, f in enumerate(FACTORS)
+    f"SELECT {i + 1} AS ord, '{f}' AS factor, {pearson_sql(TARGET, f)} AS r FROM telemetry" for i, f in enumerate(FACTORS)
+)
+
+
+ENERGY_CORRELATIONS_ON_ALL_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS ord, '{f}' AS factor, regr_count({f}, {TARGET}) AS n, {pearson_sql(TARGET, f)} AS r FROM telemetry"
+    for i, f in enumerate(FACTORS)
 )
 
 
@@ -98,6 +104,17 @@ FROM m
 """
 
 
+THREE_WAY_CORRELATIONS_WITH_N_SQL = f"""
+WITH m AS (
+  SELECT {_ABC_SQL}
+  FROM telemetry
+  WHERE energy_rate IS NOT NULL AND wifi_link_speed IS NOT NULL AND wifi_signal_strength IS NOT NULL)
+SELECT n, {_STANDARD_SQL},
+       {_COMPAT_SQL}
+FROM m
+"""
+
+
 def three_way_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Multiple, partial and semi-partial r of energy rate with link speed given signal strength."""
     out = corr.three_way_correlations(telemetry(spark, folder), TARGET, "wifi_link_speed", "wifi_signal_strength")
@@ -116,7 +133,7 @@ def numeric_column_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ENERGY_CORRELATIONS_ON_VALID_ROWS_SQL = "\nUNION ALL\n".join(
-    f"SELECT {i + 1} AS ord, '{f}' AS factor, regr_count({f}, {TARGET}) AS n, {_r(TARGET, f)} AS r "
+    f"SELECT {i + 1} AS ord, '{f}' AS factor, regr_count({f}, {TARGET}) AS n, {pearson_sql(TARGET, f)} AS r "
     f"FROM telemetry WHERE {_VALID_SQL}"
     for i, f in enumerate(FACTORS)
 )
@@ -144,7 +161,7 @@ def three_way_correlations_on_valid_rows(spark: SparkSession, folder: str) -> Da
 
 
 TELEMETRY_CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{x}' AS col_x, '{y}' AS col_y, regr_count({y}, {x}) AS n, {_r(x, y)} AS r FROM telemetry"
+    f"SELECT '{x}' AS col_x, '{y}' AS col_y, regr_count({y}, {x}) AS n, {pearson_sql(x, y)} AS r FROM telemetry"
     for x in sorted(MEASURES)
     for y in sorted(MEASURES)
     if x < y
@@ -160,7 +177,7 @@ _BY_NETWORK = {"r_cpu": "cpu_usage", "r_screen": "screen_brightness", "r_speed":
 
 ENERGY_CORRELATION_BY_NETWORK_TYPE_SQL = (
     "SELECT network_type, count(*) AS n_rows, "
-    + ", ".join(f"{_r(TARGET, f)} AS {name}" for name, f in _BY_NETWORK.items())
+    + ", ".join(f"{pearson_sql(TARGET, f)} AS {name}" for name, f in _BY_NETWORK.items())
     + " FROM telemetry GROUP BY network_type"
 )
 

@@ -1,0 +1,161 @@
+"""A Parquet table keyed by columns and kept current by idempotent, batch-by-batch merges.
+
+Rows are hash-bucketed by key into partition folders. A merge touches only the buckets that
+hold keys of the batch: it reads those partitions (partition pruning), combines them with the
+batch, writes the rebuilt buckets to a staging folder, records the batch as *prepared*, swaps
+the staged buckets in with a dynamic partition overwrite, and records it as *committed*.
+
+Every step can be repeated: a committed batch is skipped; a batch that failed before
+*prepared* is staged again from the untouched table; one that failed after it repeats the swap
+from the same staged files. So a streaming sink that merges micro-batch ``n`` under the id
+``n`` applies each batch exactly once, even when the stream replays it after a restart.
+
+Layout under ``root``: ``data/bucket=<k>/`` rows, ``meta/`` the schema, keys and bucket count,
+``staging/<batch>/`` rebuilt buckets, ``log/<batch>/<state>/`` batch states.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """Hash bucket of a row's key columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+class KeyedTable:
+    """Handle on a keyed table stored at ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        meta = spark.read.parquet(f"{self.root}/meta").first()
+        self.schema = T.StructType.fromJson(json.loads(meta["schema"]))
+        self.keys = list(meta["keys"])
+        self.buckets = int(meta["buckets"])
+        self.bucket_keys = list(meta["bucket_keys"])
+
+    # -- creation and reading ----------------------------------------------------------------
+    @staticmethod
+    def create(
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: list[str],
+        buckets: int = 64,
+        initial: DataFrame | None = None,
+        bucket_keys: list[str] | None = None,
+    ) -> "KeyedTable":
+        """Create the table (with optional initial rows); ``bucket_keys`` defaults to ``keys``.
+
+        Bucketing on a prefix of the key keeps rows sharing that prefix in one bucket.
+        """
+        root = root.rstrip("/")
+        bucket_keys = bucket_keys or keys
+        meta = spark.createDataFrame(
+            [(schema.json(), keys, buckets, bucket_keys)],
+            "schema string, keys array<string>, buckets int, bucket_keys array<string>",
+        )
+        meta.coalesce(1).write.mode("errorifexists").parquet(f"{root}/meta")
+        rows = initial if initial is not None else spark.createDataFrame([], schema)
+        (
+            rows.select(*schema.fieldNames(), bucket_of(bucket_keys, buckets).alias("bucket"))
+            .repartition("bucket")
+            .write.mode("errorifexists")
+            .partitionBy("bucket")
+            .parquet(f"{root}/data")
+        )
+        return KeyedTable(spark, root)
+
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a keyed table has been created at ``root``."""
+        return _exists(spark, f"{root.rstrip('/')}/meta")
+
+    @staticmethod
+    def open_or_create(spark, root, schema, keys, buckets=64, bucket_keys=None) -> "KeyedTable":
+        if KeyedTable.exists(spark, root):
+            return KeyedTable(spark, root)
+        return KeyedTable.create(spark, root, schema, keys, buckets, bucket_keys=bucket_keys)
+
+    def _data(self) -> DataFrame:
+        bucketed = T.StructType(list(self.schema.fields) + [T.StructField("bucket", T.IntegerType())])
+        return self.spark.read.schema(bucketed).parquet(f"{self.root}/data")
+
+    def read(self) -> DataFrame:
+        """All rows, in the table's columns."""
+        return self._data().select(*self.schema.fieldNames())
+
+    # -- merging -----------------------------------------------------------------------------
+    def state(self, batch_id: str) -> str | None:
+        """'committed', 'prepared' or None."""
+        for state in ("committed", "prepared"):
+            if _exists(self.spark, f"{self.root}/log/{batch_id}/{state}"):
+                return state
+        return None
+
+    def _mark(self, batch_id: str, state: str) -> None:
+        row = self.spark.createDataFrame(
+            [(batch_id, state, dt.datetime.now(dt.timezone.utc))], "batch string, state string, at timestamp"
+        )
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/log/{batch_id}/{state}")
+
+    def merge(self, updates: DataFrame, batch_id: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge ``updates`` as batch ``batch_id``; False when that batch was already merged.
+
+        ``combine(current, updates)`` gets every stored row of the touched buckets and the
+        batch's rows, both with a ``bucket`` column, and returns the new rows of those buckets
+        (table columns plus ``bucket``).
+        """
+        state = self.state(batch_id)
+        if state == "committed":
+            return False
+        staging = f"{self.root}/staging/{batch_id}"
+        if state is None:
+            upd = updates.withColumn("bucket", bucket_of(self.bucket_keys, self.buckets))
+            # At most ``buckets`` small integers reach the driver; they let the read prune partitions.
+            touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
+            if touched:
+                current = self._data().filter(F.col("bucket").isin(touched))
+                rebuilt = combine(current, upd).select(*self.schema.fieldNames(), "bucket")
+                rebuilt.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+            self._mark(batch_id, "prepared")
+        if _exists(self.spark, staging):
+            bucketed = T.StructType(list(self.schema.fields) + [T.StructField("bucket", T.IntegerType())])
+            (
+                self.spark.read.schema(bucketed)
+                .parquet(staging)
+                .repartition("bucket")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket")
+                .parquet(f"{self.root}/data")
+            )
+        self._mark(batch_id, "committed")
+        return True
+
+
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A combine that replaces stored rows by the batch's rows with the same key."""
+
+    def combine(current: DataFrame, updates: DataFrame) -> DataFrame:
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        return kept.unionByName(updates.select(*current.columns))
+
+    return combine
