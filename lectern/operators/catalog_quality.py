@@ -78,16 +78,36 @@ def duplicate_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
-    """The latest score per (user_id, isbn): greatest rated_at, NULL losing, ties to the higher score.
+# (rated_at, rating) packed into one decimal whose order is the order of the pair: the time in
+# microseconds (NULL as the smallest long, so it loses to any time) times 2^33, plus the rating
+# shifted to be non-negative. Unlike a struct, a decimal is a fixed-size aggregation buffer, so
+# the maximum runs as a partial hash aggregate instead of sorting every rating.
+_SHIFT = 1 << 33
+_RATING_OFFSET = 1 << 31
+_NO_TIME = -(1 << 63)
 
-    ``max`` over a (rated_at, rating) struct is a mergeable aggregate: struct order compares
-    rated_at first with NULL lowest, then rating.
-    """
+
+def latest_key(rated_at: Column, rating: Column) -> Column:
+    """Sortable key of (rated_at, rating): later time wins, NULL time loses, then higher rating."""
+    micros = F.coalesce(F.unix_micros(rated_at), F.lit(_NO_TIME)).cast("decimal(38,0)")
+    return micros * F.lit(_SHIFT).cast("decimal(38,0)") + (rating.cast("bigint") + F.lit(_RATING_OFFSET)).cast("decimal(38,0)")
+
+
+def latest_rating(key: Column) -> Column:
+    return (F.pmod(key, F.lit(_SHIFT).cast("decimal(38,0)")) - F.lit(_RATING_OFFSET)).cast("int")
+
+
+def latest_time(key: Column) -> Column:
+    micros = F.floor(key / F.lit(_SHIFT).cast("decimal(38,0)")).cast("bigint")
+    return F.when(micros != F.lit(_NO_TIME), F.timestamp_micros(micros))
+
+
+def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
+    """The latest score per (user_id, isbn): greatest rated_at, NULL losing, ties to the higher score."""
     return (
         ratings.groupBy("user_id", "isbn")
-        .agg(F.max(F.struct("rated_at", "rating")).alias("_w"), F.count(F.lit(1)).alias("n_rows"))
-        .select("user_id", "isbn", F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at"), "n_rows")
+        .agg(F.max(latest_key(F.col("rated_at"), F.col("rating"))).alias("_k"), F.count(F.lit(1)).alias("n_rows"))
+        .select("user_id", "isbn", latest_rating(F.col("_k")).alias("rating"), latest_time(F.col("_k")).alias("rated_at"), "n_rows")
     )
 
 
@@ -235,16 +255,6 @@ def author_name_variants(books: DataFrame) -> DataFrame:
     )
 
 
-def country_of(location: Column) -> Column:
-    """Country of a location: the text after its last ',', trimmed, lower-cased, NFC.
-
-    Empty text, 'n/a' and NULL give NULL.
-    """
-    last = F.regexp_replace(F.substring_index(location, ",", -1), r"^\s+|\s+$", "")
-    country = nfc(F.lower(last))
-    return F.when(~country.isin("", "n/a"), country)
-
-
 def _reviews_per_reader(ratings: DataFrame, books: DataFrame) -> DataFrame:
     return ratings_of_known_books(ratings.select("user_id", "isbn"), books).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_reviews")
@@ -252,13 +262,25 @@ def _reviews_per_reader(ratings: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def location_country_counts(readers: DataFrame, ratings: DataFrame, books: DataFrame) -> DataFrame:
-    """Readers and their reviews (ratings of known books) per country of their location."""
+    """Readers and their reviews (ratings of known books) per country of their location.
+
+    Readers are first counted per raw country text (trimmed and lower-cased in the JVM); the
+    Unicode normalisation then runs once per distinct text, and a second small grouping merges
+    texts that differ only in accent encoding.
+    """
     per_reader = _reviews_per_reader(ratings, books)
-    return (
-        readers.select("user_id", country_of(F.col("location")).alias("country"))
+    last = F.lower(F.regexp_replace(F.substring_index(F.col("location"), ",", -1), r"^\s+|\s+$", ""))
+    per_text = (
+        readers.select("user_id", last.alias("_text"))
         .join(per_reader, "user_id", "left")
+        .groupBy("_text")
+        .agg(F.count(F.lit(1)).alias("_readers"), F.coalesce(F.sum("_reviews"), _zero()).alias("_reviews"))
+    )
+    country = nfc(F.col("_text"))
+    return (
+        per_text.select(F.when(~country.isin("", "n/a"), country).alias("country"), "_readers", "_reviews")
         .groupBy("country")
-        .agg(F.count(F.lit(1)).alias("n_readers"), F.coalesce(F.sum("_reviews"), _zero()).cast("bigint").alias("n_reviews"))
+        .agg(F.sum("_readers").cast("bigint").alias("n_readers"), F.sum("_reviews").cast("bigint").alias("n_reviews"))
     )
 
 

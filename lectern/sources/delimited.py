@@ -200,15 +200,13 @@ def telemetry_fields(tokens: Column) -> list[Column]:
 def drop_header_rows(raw: DataFrame, sources: list[str] | None = None) -> DataFrame:
     """Remove every line equal to the first line (lowest line_id) of its review source.
 
-    The header table holds one row per source, so broadcasting it is bounded by the number of
-    sources, not by the data. Lines of other sources pass unchanged.
+    The first line ids come from a hash aggregate (one row per source) and pick the header texts
+    out of the lines; both small tables are bounded by the number of sources, not by the data,
+    so broadcasting them is safe. Lines of other sources pass unchanged.
     """
     sources = CSV_SOURCES if sources is None else sources
-    headers = (
-        raw.filter(F.col("source").isin(*sources))
-        .groupBy("source")
-        .agg(F.min_by("line", "line_id").alias("_header"))
-    )
+    first_ids = raw.filter(F.col("source").isin(*sources)).groupBy("source").agg(F.min("line_id").alias("line_id"))
+    headers = raw.join(F.broadcast(first_ids), ["source", "line_id"], "inner").select("source", F.col("line").alias("_header"))
     return (
         raw.join(F.broadcast(headers), "source", "left")
         .filter(F.col("_header").isNull() | (F.col("line") != F.col("_header")))

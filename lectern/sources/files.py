@@ -27,7 +27,8 @@ def read_raw_lines(spark: SparkSession, path: str, source: str, encoding: str =
     )
     if source == TELEMETRY:
         return lines.select("line_id", F.lit(source).alias("source"), "line")
-    headers = lines.groupBy("_file").agg(F.min_by("line", "line_id").alias("_header"))
+    first_ids = lines.groupBy("_file").agg(F.min("line_id").alias("line_id"))
+    headers = lines.join(F.broadcast(first_ids), ["_file", "line_id"], "inner").select("_file", F.col("line").alias("_header"))
     return (
         lines.join(headers, "_file", "inner")
         .filter(F.col("line") != F.col("_header"))

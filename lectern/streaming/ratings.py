@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.operators import reviews as rv
-from lectern.operators.catalog_quality import explicit, utc_day
+from lectern.operators.catalog_quality import explicit, latest_key, latest_rating, latest_time, utc_day
 from lectern.plans import catalog_store
 from lectern.plans import reviews as review_tables
 from lectern.session import work_dir
@@ -95,8 +95,8 @@ def _latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Keep, per key, the row with the greatest (rated_at, rating); NULL time loses."""
     keys = ["user_id", "isbn"]
     both = current.select(*keys, "rating", "rated_at", "bucket").unionByName(updates.select(*keys, "rating", "rated_at", "bucket"))
-    return both.groupBy(*keys, "bucket").agg(F.max(F.struct("rated_at", "rating")).alias("_w")).select(
-        *keys, F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at"), "bucket"
+    return both.groupBy(*keys, "bucket").agg(F.max(latest_key(F.col("rated_at"), F.col("rating"))).alias("_k")).select(
+        *keys, latest_rating(F.col("_k")).alias("rating"), latest_time(F.col("_k")).alias("rated_at"), "bucket"
     )
 
 
@@ -119,8 +119,8 @@ def streaming_latest_ratings(spark: SparkSession, folder: str, out: str | None =
     table = KeyedTable.open_or_create(spark, f"{out}/result", schema, ["user_id", "isbn"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        reduced = batch.groupBy("user_id", "isbn").agg(F.max(F.struct("rated_at", "rating")).alias("_w")).select(
-            "user_id", "isbn", F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at")
+        reduced = batch.groupBy("user_id", "isbn").agg(F.max(latest_key(F.col("rated_at"), F.col("rating"))).alias("_k")).select(
+            "user_id", "isbn", latest_rating(F.col("_k")).alias("rating"), latest_time(F.col("_k")).alias("rated_at")
         )
         merge_batch(table, reduced, epoch, _latest)
 
