@@ -138,6 +138,32 @@ def reviews_per_month(ratings: DataFrame) -> DataFrame:
     )
 
 
+def reader_activity(ratings: DataFrame) -> DataFrame:
+    """Per user_id: ratings, distinct books, first and last non-NULL rating time.
+
+    Ratings are combined per (reader, book) first, so the distinct-book count is a plain count
+    of the second grouping and a reader who rates far more than others is pre-aggregated.
+    """
+    pairs = ratings.groupBy("user_id", "isbn").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("rated_at").alias("_first"), F.max("rated_at").alias("_last")
+    )
+    return pairs.groupBy("user_id").agg(
+        F.sum("_n").cast("bigint").alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_books"),
+        F.min("_first").alias("first_rated_at"),
+        F.max("_last").alias("last_rated_at"),
+    )
+
+
+def reviews_per_day(ratings: DataFrame) -> DataFrame:
+    """Ratings and explicit ratings per UTC day of rated_at; rows without a time are left out."""
+    return (
+        ratings.filter(F.col("rated_at").isNotNull())
+        .groupBy(utc_day(F.col("rated_at")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.count(F.when(explicit(F.col("rating")), 1)).alias("n_explicit"))
+    )
+
+
 def _per_key_and_partner(ratings: DataFrame, key: str, partner: str) -> DataFrame:
     """First stage of a two-level aggregate: counts and explicit score sums per (key, partner)."""
     return ratings.groupBy(key, partner).agg(

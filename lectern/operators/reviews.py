@@ -210,3 +210,15 @@ def reviews_per_publication_year(books: DataFrame, readers: DataFrame, ratings:
         .groupBy("year")
         .agg(F.sum("n").cast("bigint").alias("n_reviews"), F.count(F.lit(1)).alias("n_books"))
     )
+
+
+def catalog_shape(catalog: DataFrame) -> DataFrame:
+    """One row: books, unrated books, nested reviews, and reviewed books with no known reviewer age."""
+    size = F.size("ratings")
+    known = F.size(known_ages(F.col("ratings.age")))
+    return catalog.agg(
+        F.count(F.lit(1)).alias("n_books"),
+        F.count(F.when(size == 0, 1)).alias("n_unrated"),
+        F.coalesce(F.sum(size).cast("bigint"), F.lit(0).cast("bigint")).alias("n_reviews"),
+        F.count(F.when((size > 0) & (known == 0), 1)).alias("n_only_unknown_ages"),
+    )

@@ -407,3 +407,46 @@ def approx_distinct_readers_per_book(spark: SparkSession, folder: str) -> DataFr
 def approx_top_books(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """Approximately the k most-rated isbns, without an exact count of every isbn."""
     return sketches.approx_top_keys(ratings(spark, folder), "isbn", k=k, epsilon=0.001)
+
+
+# ---------------------------------------------------------------------------------------------
+CATALOG_SHAPE_SQL = """
+WITH per_book AS (
+  SELECT b.isbn, count(r.user_id) AS n, count(r.user_id) FILTER (WHERE r.age IS NOT NULL AND r.age <> -1) AS n_known
+  FROM books b LEFT JOIN (SELECT x.isbn, x.user_id, u.age FROM ratings x JOIN readers u ON x.user_id = u.user_id) r
+    ON b.isbn = r.isbn
+  GROUP BY b.isbn)
+SELECT count(*) AS n_books, count(*) FILTER (WHERE n = 0) AS n_unrated, CAST(sum(n) AS BIGINT) AS n_reviews,
+       count(*) FILTER (WHERE n > 0 AND n_known = 0) AS n_only_unknown_ages
+FROM per_book
+"""
+
+
+def catalog_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape of the catalog in one row: books, unrated books, reviews, and books whose reviewers
+    all have an unknown age (these drop out of the age rankings)."""
+    return rv.catalog_shape(build_catalog(spark, folder))
+
+
+READER_ACTIVITY_SQL = """
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT isbn) AS n_books,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM ratings GROUP BY user_id
+"""
+
+
+def reader_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user_id in ratings: ratings, distinct books, first and last rating time."""
+    return cq.reader_activity(ratings(spark, folder))
+
+
+REVIEWS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', rated_at) AS DATE) AS day, count(*) AS n_ratings,
+       count(*) FILTER (WHERE rating BETWEEN 1 AND 10) AS n_explicit
+FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1
+"""
+
+
+def reviews_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and explicit ratings per UTC day of rating time (rows without a time left out)."""
+    return cq.reviews_per_day(ratings(spark, folder))

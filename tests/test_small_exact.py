@@ -152,3 +152,35 @@ def test_row_index_on_text_keys_follows_sort_order(spark):
     assert [i for i, _ in got] == list(range(len(keys)))
     ids = sorted(r.id for r in dense_ids(df, "key", buckets=3).collect())
     assert ids == list(range(len(keys)))
+
+
+def test_several_files_each_lose_their_header(spark, scratch):
+    folder = os.path.join(scratch, "users_files")
+    os.makedirs(folder)
+    lines = USERS.strip().split("\n")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines[:3]) + "\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join([lines[0]] + lines[3:]) + "\n")
+    users = files.read_users(spark, folder)
+    assert sorted(r.user_id for r in users.collect()) == ["u1", "u2", "u3", "u4", "u5"]
+
+
+def test_telemetry_log_file(spark, scratch):
+    # Made-up log lines: valid ones with integer, decimal and exponent numbers, an empty measure,
+    # and invalid ones with a word for a number and a missing field.
+    log = "\n".join(
+        [
+            "7.0E-4;Good;26.8;3.91;0.0237;0;none;disconnected;LTE;wifi;0;-1.0;72.0;-37.0",
+            "0.004;Good;28.2;3.834;;0.0;none;connected;LTE;mobile;0;81;-1;-200",
+            "n/a;Good;28.2;3.834;0.5;0.0;none;connected;LTE;mobile;0;81;-1;-200",
+            "0.004;Good;28.2;3.834;0.5;0.0;none;connected;LTE;mobile;0;81;-1",
+        ]
+    )
+    path = os.path.join(scratch, "telemetry.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(log + "\n")
+    rows = files.read_telemetry(spark, path).orderBy("line_id").collect()
+    assert len(rows) == 2
+    assert rows[0].energy_rate == 7.0e-4 and rows[0].wifi_signal_strength == -37.0
+    assert rows[1].cpu_usage is None and rows[1].roaming_enabled == 0
