@@ -17,11 +17,16 @@ def floor_div(total: Column, count: Column) -> Column:
     return ((total - F.pmod(total, count)) / count).cast("bigint")
 
 
-def known_ages(ages) -> Column:
+def array_drop_unknown(ages) -> Column:
     """Drop unknown ages (NULL and the legacy -1) from an array of ages, keeping order and repeats."""
     return F.filter(_c(ages), lambda v: v.isNotNull() & (v != F.lit(-1)))
 
 
+def array_pluck(structs, field: str) -> Column:
+    """One field of each element of an array of structs, in order (e.g. the ages of the reviews)."""
+    return F.transform(_c(structs), lambda s: s[field])
+
+
 def array_int_sum(values) -> Column:
     """Sum of the non-NULL elements of an integer array, as bigint."""
     return F.aggregate(

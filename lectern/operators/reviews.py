@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lectern.functions.arrays import array_int_sum, floor_div, known_ages
+from lectern.functions.arrays import array_drop_unknown, array_int_sum, array_pluck, floor_div
 from lectern.schemas import REVIEW
 
 REVIEW_FIELDS = [f.name for f in REVIEW.fields]
@@ -27,7 +27,7 @@ def known_age(age: Column) -> Column:
     return age.isNotNull() & (age != F.lit(-1))
 
 
-def attach_reviewers(ratings: DataFrame, readers: DataFrame) -> DataFrame:
+def join_ratings_users(ratings: DataFrame, readers: DataFrame) -> DataFrame:
     """Ratings joined with their reader's location and age (inner join on user_id).
 
     Ratings by unknown readers are dropped.
@@ -52,30 +52,38 @@ def review_struct() -> Column:
     return F.struct(*[F.col(c) for c in REVIEW_FIELDS])
 
 
+def key_ratings_by_isbn(joined: DataFrame) -> DataFrame:
+    """Each joined rating as (isbn, review), the review holding the rater's attributes and score."""
+    return joined.select("isbn", review_struct().alias("review"))
+
+
 def collect_ratings(joined: DataFrame) -> DataFrame:
     """Gather joined ratings per isbn into a sorted list (user_id, location, age, rating).
 
     Repeats are kept; elements are ordered ascending field by field with NULLs first, so the
     list is deterministic. Columns: isbn, n, ratings.
     """
-    return joined.groupBy("isbn").agg(
+    return key_ratings_by_isbn(joined).groupBy("isbn").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list(review_struct())).alias("ratings"),
+        F.sort_array(F.collect_list("review")).alias("ratings"),
     )
 
 
-def build_catalog(books: DataFrame, readers: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per book with all its reviews nested, unrated books holding an empty list.
+def left_join_books_ratings(books: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Every book with its list of reviews from ``grouped`` (isbn, ratings); no reviews give ``[]``.
 
-    The grouping by isbn leaves the grouped side hash-partitioned by isbn, so the left join with
-    books reuses that partitioning and only books are shuffled for it; lists of ratings whose isbn
-    matches no book are dropped by that join.
+    Lists whose isbn matches no book are dropped. When ``grouped`` comes from a grouping by isbn
+    it is already hash-partitioned by isbn, so only books are shuffled for this join.
     """
-    grouped = collect_ratings(attach_reviewers(ratings, readers)).drop("n")
     empty = F.array().cast(T.ArrayType(REVIEW, False))
-    return books.select("isbn", "title", "author", "year", "publisher").join(grouped, "isbn", "left").select(
-        "isbn", "title", "author", "year", "publisher", F.coalesce(F.col("ratings"), empty).alias("ratings")
-    )
+    return books.select("isbn", "title", "author", "year", "publisher").join(
+        grouped.select("isbn", "ratings"), "isbn", "left"
+    ).select("isbn", "title", "author", "year", "publisher", F.coalesce(F.col("ratings"), empty).alias("ratings"))
+
+
+def build_catalog(books: DataFrame, readers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per book with all its reviews nested, unrated books holding an empty list."""
+    return left_join_books_ratings(books, collect_ratings(join_ratings_users(ratings, readers)))
 
 
 def catalog_without_reviews(books: DataFrame) -> DataFrame:
@@ -84,23 +92,35 @@ def catalog_without_reviews(books: DataFrame) -> DataFrame:
     return books.select("isbn", "title", "author", "year", "publisher", empty.alias("ratings"))
 
 
+def explode_ratings(catalog: DataFrame, *keep: str) -> DataFrame:
+    """One row per nested review (user_id, location, age, rating) plus the ``keep`` book columns.
+
+    Books without reviews give no row (the non-outer form of ``inline``).
+    """
+    return catalog.select(*keep, F.inline("ratings"))
+
+
 def explode_catalog(catalog: DataFrame) -> DataFrame:
     """One row per nested review with the book's isbn and year; books without reviews give none."""
-    return catalog.select("isbn", "year", F.inline("ratings"))
+    return explode_ratings(catalog, "isbn", "year")
+
+
+def filter_nonempty_array(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose array ``column`` holds at least one element."""
+    return df.filter(F.size(column) > 0)
 
 
 def reviewer_ages_per_book(catalog: DataFrame) -> DataFrame:
     """Per book, the sorted list of known reviewer ages; books with none are left out."""
-    ages = F.sort_array(known_ages(F.col("ratings.age")))
-    return catalog.select("isbn", ages.alias("ages")).filter(F.size("ages") > 0)
+    ages = F.sort_array(array_drop_unknown(array_pluck("ratings", "age")))
+    return filter_nonempty_array(catalog.select("isbn", ages.alias("ages")), "ages")
 
 
 def mean_reviewer_age_per_book(catalog: DataFrame) -> DataFrame:
     """Per book with a known reviewer age: n_known and the floor of the mean known age."""
-    ages = known_ages(F.col("ratings.age"))
+    ages = array_drop_unknown(array_pluck("ratings", "age"))
     return (
-        catalog.select("isbn", "author", ages.alias("_ages"))
-        .filter(F.size("_ages") > 0)
+        filter_nonempty_array(catalog.select("isbn", "author", ages.alias("_ages")), "_ages")
         .select(
             "isbn",
             "author",
@@ -118,14 +138,24 @@ def count_reviews_in_years(
     The year filter reaches the books scan; the more selective book test runs first so the
     reader test sees fewer rows. Always one row, 0 when nothing matches.
     """
-    in_range = books.filter(F.col("year").between(start_year, end_year))
+    in_range = filter_year_range(books, start_year, end_year)
     reviews = ratings_of_known_readers(ratings_of_known_books(ratings.select("user_id", "isbn"), in_range), readers)
-    return reviews.agg(F.count(F.lit(1)).alias("n_reviews"))
+    return count_rows(reviews, "n_reviews")
+
+
+def filter_year_range(books: DataFrame, start_year: int, end_year: int) -> DataFrame:
+    """Books published from ``start_year`` to ``end_year``, both included; the test reaches the scan."""
+    return books.filter(F.col("year").between(start_year, end_year))
+
+
+def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
+    """Exact row count as a one-row DataFrame (0, not NULL, for no rows)."""
+    return df.agg(F.count(F.lit(1)).alias(name))
 
 
 def count_catalog_reviews_in_years(catalog: DataFrame, start_year: int = 1992, end_year: int = 1998) -> DataFrame:
     """The same count from a stored catalog: the total length of the nested lists in range."""
-    return catalog.filter(F.col("year").between(start_year, end_year)).agg(
+    return filter_year_range(catalog, start_year, end_year).agg(
         F.coalesce(F.sum(F.size("ratings")).cast("bigint"), F.lit(0).cast("bigint")).alias("n_reviews")
     )
 
@@ -215,7 +245,7 @@ def reviews_per_publication_year(books: DataFrame, readers: DataFrame, ratings:
 def catalog_shape(catalog: DataFrame) -> DataFrame:
     """One row: books, unrated books, nested reviews, and reviewed books with no known reviewer age."""
     size = F.size("ratings")
-    known = F.size(known_ages(F.col("ratings.age")))
+    known = F.size(array_drop_unknown(F.col("ratings.age")))
     return catalog.agg(
         F.count(F.lit(1)).alias("n_books"),
         F.count(F.when(size == 0, 1)).alias("n_unrated"),

@@ -49,7 +49,7 @@ def merge_ratings(spark: SparkSession, root: str, books: DataFrame, readers: Dat
     reviewed book are read and rewritten.
     """
     added = rv.collect_ratings(
-        rv.attach_reviewers(rv.ratings_of_known_books(batch.select("user_id", "isbn", "rating"), books), readers)
+        rv.join_ratings_users(rv.ratings_of_known_books(batch.select("user_id", "isbn", "rating"), books), readers)
     ).select("isbn", "ratings")
     return KeyedTable(spark, root).merge(added, batch_id, _add_reviews)
 

@@ -88,7 +88,7 @@ def review_report(spark: SparkSession, folder: str, out: str | None = None) -> D
     stored = spark.read.parquet(f"{out}/catalog")
     write_table(review_report_rows(stored), f"{out}/report_table")
     report = spark.read.parquet(f"{out}/report_table")
-    write_ordered_lines(report, "line", ["ord"], f"{out}/report")
+    export_metric_report(report, f"{out}/report")
     return report
 
 
@@ -112,13 +112,24 @@ def series_lines(telemetry: DataFrame, series: list[str] | None = None, n: int =
     )
 
 
+def export_indexed_series(telemetry: DataFrame, out: str, series: list[str] | None = None, n: int = 100) -> DataFrame:
+    """Store the first n values of each series as indexed lines and write each series as a text
+    output of its own (``out/series/series=<name>/``). Returns the stored (series, line) rows."""
+    write_table(series_lines(telemetry, series, n), f"{out}/series_table")
+    stored = telemetry.sparkSession.read.parquet(f"{out}/series_table")
+    write_text_by_key(stored, "series", "line", f"{out}/series")
+    return stored
+
+
+def export_metric_report(lines: DataFrame, path: str) -> None:
+    """Write report lines ('label: value', with an ``ord`` column) as one text output in ord order."""
+    write_ordered_lines(lines, "line", ["ord"], path)
+
+
 def telemetry_series_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export the first 100 values of five series; each series is its own text output under ``out/series``."""
     out = out or work_dir(spark, "series_export")
-    write_table(series_lines(telemetry_plans.telemetry(spark, folder)), f"{out}/series_table")
-    stored = spark.read.parquet(f"{out}/series_table")
-    write_text_by_key(stored, "series", "line", f"{out}/series")
-    return stored
+    return export_indexed_series(telemetry_plans.telemetry(spark, folder), out)
 
 
 def energy_report_lines(result: DataFrame) -> DataFrame:
@@ -134,7 +145,7 @@ def energy_correlation_report(spark: SparkSession, folder: str, out: str | None
     out = out or work_dir(spark, "energy_report")
     write_table(telemetry_plans.energy_correlations(spark, folder), f"{out}/result")
     stored = spark.read.parquet(f"{out}/result")
-    write_ordered_lines(energy_report_lines(stored), "line", ["ord"], f"{out}/report")
+    export_metric_report(energy_report_lines(stored), f"{out}/report")
     telemetry_series_export(spark, folder, out)
     return stored
 
@@ -153,7 +164,7 @@ def three_way_correlation_report(spark: SparkSession, folder: str, out: str | No
     out = out or work_dir(spark, "three_way_report")
     write_table(telemetry_plans.three_way_correlations(spark, folder), f"{out}/result")
     stored = spark.read.parquet(f"{out}/result")
-    write_ordered_lines(three_way_report_lines(stored), "line", ["ord"], f"{out}/report")
+    export_metric_report(three_way_report_lines(stored), f"{out}/report")
     return stored
 
 

@@ -98,7 +98,7 @@ GROUP BY r.isbn
 
 def collect_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Per isbn (known book or not), the sorted list of its ratings by known readers."""
-    return rv.collect_ratings(rv.attach_reviewers(ratings(spark, folder), readers(spark, folder)))
+    return rv.collect_ratings(rv.join_ratings_users(ratings(spark, folder), readers(spark, folder)))
 
 
 EXPLODE_CATALOG_SQL = """

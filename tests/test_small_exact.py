@@ -66,7 +66,7 @@ def test_files_read_with_headers_dropped(review_files):
 
 def test_catalog_counts_and_rankings(review_files):
     users, books, ratings = review_files
-    assert rv.attach_reviewers(ratings, users).count() == 8
+    assert rv.join_ratings_users(ratings, users).count() == 8
     catalog = rv.build_catalog(books, users, ratings)
     sizes = {r.isbn: len(r.ratings) for r in catalog.collect()}
     assert sizes == {"001": 3, "002": 1, "003": 1, "004": 0, "00X": 1}
