@@ -30,14 +30,16 @@ def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.
 
 def _frequent_in_partition(key: str, epsilon: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+        parts: list[pd.Series] = []
         rows = 0
         for batch in batches:
-            part = batch[key].value_counts(dropna=False)
+            parts.append(batch[key].value_counts(dropna=False))
             rows += len(batch)
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or rows == 0:
+            if len(parts) >= 32:  # fold the buffered counts; memory stays at the distinct keys seen
+                parts = [pd.concat(parts).groupby(level=0, dropna=False).sum()]
+        if rows == 0:
             return
+        counts = pd.concat(parts).groupby(level=0, dropna=False).sum()
         kept = counts[counts >= epsilon * rows]
         yield pd.DataFrame({key: kept.index.astype(object), "partial": kept.to_numpy().astype("int64")})
 

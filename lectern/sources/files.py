@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.sources.delimited import BOOKS, RATINGS, TELEMETRY, USERS, parse_source, scan_source
+from lectern.sources.delimited import BOOKS, RATINGS, TELEMETRY, USERS, parse_source
 
 
 def read_raw_lines(spark: SparkSession, path: str, source: str, encoding: str = "UTF-8") -> DataFrame:
@@ -62,4 +62,4 @@ def read_telemetry(spark: SparkSession, path: str, encoding: str = "UTF-8") -> D
     return _scan_file(spark, path, TELEMETRY, encoding)
 
 
-__all__ = ["read_raw_lines", "read_users", "read_books", "read_ratings", "read_telemetry", "scan_source"]
+__all__ = ["read_raw_lines", "read_users", "read_books", "read_ratings", "read_telemetry"]

@@ -1,7 +1,6 @@
 """Approximate, sampled and fitted queries checked against exact brute-force answers."""
 
 import math
-import os
 
 import numpy as np
 
@@ -126,3 +125,17 @@ def test_regression_on_collinear_input_is_null(spark):
     df = spark.createDataFrame(rows, "z double, a double, b double")
     assert all(r.coef is None for r in regression.least_squares(df, "z", ["a", "b"]).collect())
     assert regression.multiple_correlation(df, "z", ["a", "b"]).first().multiple_r is None
+
+
+def test_approx_top_keys_guarantees_across_many_partitions(spark, sf001, duck_sf001):
+    from lectern.operators.sketches import approx_top_keys
+
+    spread = review_plans.ratings(spark, sf001).repartition(16)
+    got = {r.isbn: r.est_count for r in approx_top_keys(spread, "isbn", k=20, epsilon=0.001).collect()}
+    counts = dict(duck_sf001.execute("SELECT isbn, count(*) FROM ratings GROUP BY isbn").fetchall())
+    tol = 0.001 * sum(counts.values())
+    kth = sorted(counts.values(), reverse=True)[19]
+    for isbn, est in got.items():
+        assert counts[isbn] - tol < est <= counts[isbn]
+        assert counts[isbn] >= kth - tol
+    assert all(isbn in got for isbn, c in counts.items() if c > kth + tol)
