@@ -147,3 +147,19 @@ def partial_correlations(df: DataFrame, target: str, factors: list[str]) -> Data
                 )
 
     return moments(df, columns).mapInPandas(solve, "factor string, n bigint, partial_r double")
+
+
+def score_linear(df: DataFrame, coefficients: DataFrame, output: str = "prediction") -> DataFrame:
+    """Add ``output`` = intercept + sum of coef * factor, from a (term, coef) table.
+
+    The table has one row per term, so the coefficients are read once and become literals of the
+    scoring expression; scoring is then a narrow projection.
+    """
+    coefs = {r["term"]: r["coef"] for r in coefficients.collect()}
+    if any(v is None for v in coefs.values()):
+        return df.withColumn(output, F.lit(None).cast("double"))
+    expr = F.lit(coefs.get("intercept", 0.0))
+    for term, value in coefs.items():
+        if term != "intercept":
+            expr = expr + F.lit(value) * F.col(term)
+    return df.withColumn(output, expr)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.sources import delimited as dl
-from lectern.session import read_table
+from lectern.session import read_table, work_dir
+from lectern.sources.sinks import write_table
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,24 +33,36 @@ def parse_delimited_fields(spark: SparkSession, folder: str) -> DataFrame:
     return dl.parse_delimited_fields(raw_lines(spark, folder))
 
 
-def scan_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid users lines as typed reader rows (line_id, user_id, location, age)."""
-    return dl.scan_source(raw_lines(spark, folder), dl.USERS)
+def _scan_job(spark: SparkSession, folder: str, source: str, table: str, out: str | None) -> DataFrame:
+    """Parse one source: typed rows to ``out/<table>``, invalid lines to ``out/quarantine``.
 
+    Returns the stored typed table.
+    """
+    out = out or work_dir(spark, f"scan_{table}")
+    lines = raw_lines(spark, folder)
+    write_table(dl.quarantine(lines, source), f"{out}/quarantine")
+    write_table(dl.scan_source(lines, source), f"{out}/{table}")
+    return spark.read.parquet(f"{out}/{table}")
 
-def scan_books(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid books lines as typed rows of their first five fields."""
-    return dl.scan_source(raw_lines(spark, folder), dl.BOOKS)
 
+def scan_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Valid users lines as typed reader rows (line_id, user_id, location, age), stored with a quarantine."""
+    return _scan_job(spark, folder, dl.USERS, "readers", out)
 
-def scan_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid ratings lines as typed rows (line_id, user_id, isbn, rating)."""
-    return dl.scan_source(raw_lines(spark, folder), dl.RATINGS)
 
+def scan_books(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Valid books lines as typed rows of their first five fields, stored with a quarantine."""
+    return _scan_job(spark, folder, dl.BOOKS, "books", out)
 
-def scan_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid telemetry log lines as the 14 typed fields with their line_id."""
-    return dl.scan_source(raw_lines(spark, folder), dl.TELEMETRY)
+
+def scan_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Valid ratings lines as typed rows (line_id, user_id, isbn, rating), stored with a quarantine."""
+    return _scan_job(spark, folder, dl.RATINGS, "ratings", out)
+
+
+def scan_telemetry(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Valid telemetry log lines as the 14 typed fields with their line_id, stored with a quarantine."""
+    return _scan_job(spark, folder, dl.TELEMETRY, "telemetry", out)
 
 
 def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lectern.operators import catalog_quality as cq
 from lectern.operators import reviews as rv
 from lectern.operators import sketches
-from lectern.session import read_table
+from lectern.session import read_table, work_dir
+from lectern.sources.sinks import write_table
 
 
 def readers(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,11 +40,22 @@ FROM books b LEFT JOIN grouped g ON b.isbn = g.isbn
 """
 
 
-def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per book with its reviews and their reviewers' attributes nested, sorted."""
+def catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog as a lazy DataFrame (not stored): one row per book with its reviews nested."""
     return rv.build_catalog(*_three(spark, folder))
 
 
+def build_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the catalog, one row per book with its reviews and their reviewers' attributes
+    nested and sorted, and store it as a table at ``out`` (a fresh shared folder by default).
+
+    Returns the stored table, so reading the result does not rebuild the nested lists.
+    """
+    out = out or work_dir(spark, "catalog")
+    write_table(catalog(spark, folder), out)
+    return spark.read.parquet(out)
+
+
 COUNT_REVIEWS_IN_YEARS_SQL = """
 SELECT count(*) AS n_reviews
 FROM ratings r
@@ -109,7 +121,7 @@ FROM ratings r JOIN readers u ON r.user_id = u.user_id JOIN books b ON r.isbn =
 
 def explode_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog flattened back to one row per review."""
-    return rv.explode_catalog(build_catalog(spark, folder))
+    return rv.explode_catalog(catalog(spark, folder))
 
 
 REVIEWER_AGES_PER_BOOK_SQL = """
@@ -122,7 +134,7 @@ GROUP BY r.isbn
 
 def reviewer_ages_per_book(spark: SparkSession, folder: str) -> DataFrame:
     """From the catalog, each book's sorted list of known reviewer ages."""
-    return rv.reviewer_ages_per_book(build_catalog(spark, folder))
+    return rv.reviewer_ages_per_book(catalog(spark, folder))
 
 
 MEAN_REVIEWER_AGE_PER_BOOK_SQL = """
@@ -136,7 +148,7 @@ GROUP BY b.isbn, b.author
 
 def mean_reviewer_age_per_book(spark: SparkSession, folder: str) -> DataFrame:
     """From the catalog, the truncated mean known reviewer age of every reviewed book."""
-    return rv.mean_reviewer_age_per_book(build_catalog(spark, folder))
+    return rv.mean_reviewer_age_per_book(catalog(spark, folder))
 
 
 REVIEWS_PER_PUBLICATION_YEAR_SQL = """
@@ -425,7 +437,7 @@ FROM per_book
 def catalog_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Shape of the catalog in one row: books, unrated books, reviews, and books whose reviewers
     all have an unknown age (these drop out of the age rankings)."""
-    return rv.catalog_shape(build_catalog(spark, folder))
+    return rv.catalog_shape(catalog(spark, folder))
 
 
 READER_ACTIVITY_SQL = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from lectern.operators import ordering
 from lectern.operators import regression
 from lectern.operators import telemetry as tm
 from lectern.schemas import FACTORS, MEASURES, TARGET, TELEMETRY_COLUMNS
-from lectern.session import read_table
+from lectern.session import read_table, work_dir
+from lectern.sources.sinks import write_table
+
+log = logging.getLogger(__name__)
 
 
 def telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,7 +299,20 @@ SELECT a.idx, a.energy_rate, b.cpu_usage FROM a JOIN b ON a.idx = b.idx
 
 
 def zip_by_position(spark: SparkSession, folder: str) -> DataFrame:
-    """The i-th non-NULL energy rate paired with the i-th non-NULL CPU load, in line order."""
+    """The i-th non-NULL energy rate paired with the i-th non-NULL CPU load, in line order.
+
+    Both series lengths are counted first (one small aggregate) and logged, with a warning when
+    they differ, since pairs beyond the shorter series are not output.
+    """
+    lengths = zip_lengths(spark, folder).first()
+    log.info("zip_by_position: %d energy rates, %d CPU loads", lengths["len_energy_rate"], lengths["len_cpu_usage"])
+    if lengths["lengths_differ"]:
+        log.warning(
+            "zip_by_position: series lengths differ (%d energy rates, %d CPU loads); only the first %d pairs are output",
+            lengths["len_energy_rate"],
+            lengths["len_cpu_usage"],
+            min(lengths["len_energy_rate"], lengths["len_cpu_usage"]),
+        )
     t = telemetry(spark, folder)
     a = t.filter(F.col(TARGET).isNotNull())
     b = t.filter(F.col("cpu_usage").isNotNull())
@@ -328,12 +346,18 @@ def multiple_correlation_all_factors(spark: SparkSession, folder: str) -> DataFr
     return regression.multiple_correlation(telemetry(spark, folder), TARGET, FACTORS)
 
 
-def energy_factor_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Least-squares coefficients of energy rate on the four factors over in-range lines."""
+def energy_factor_regression(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Least-squares coefficients of energy rate on the four factors over in-range lines.
+
+    The (term, coef) table is saved at ``out`` for scoring with
+    :func:`lectern.operators.regression.score_linear`; the stored table is returned.
+    """
+    out = out or work_dir(spark, "energy_regression")
     valid = tm.filter_valid_telemetry(telemetry(spark, folder)).filter(
         F.col(TARGET).isNotNull() & F.col("wifi_link_speed").isNotNull()
     )
-    return regression.least_squares(valid, TARGET, FACTORS)
+    write_table(regression.least_squares(valid, TARGET, FACTORS), out)
+    return spark.read.parquet(out)
 
 
 def energy_partial_correlations(spark: SparkSession, folder: str) -> DataFrame:

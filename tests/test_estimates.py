@@ -139,3 +139,15 @@ def test_approx_top_keys_guarantees_across_many_partitions(spark, sf001, duck_sf
         assert counts[isbn] - tol < est <= counts[isbn]
         assert counts[isbn] >= kth - tol
     assert all(isbn in got for isbn, c in counts.items() if c > kth + tol)
+
+
+def test_saved_coefficients_score_new_lines(spark, sf001, duck_sf001, scratch):
+    from lectern.operators.regression import score_linear
+
+    coefs = plans.energy_factor_regression(spark, sf001, scratch + "/coef")
+    lines = plans.telemetry(spark, sf001).filter("cpu_usage IS NOT NULL AND screen_brightness IS NOT NULL AND wifi_link_speed IS NOT NULL AND wifi_signal_strength IS NOT NULL").limit(50)
+    got = score_linear(lines, spark.read.parquet(scratch + "/coef")).collect()
+    c = {r.term: r.coef for r in coefs.collect()}
+    for r in got:
+        want = c["intercept"] + sum(c[f] * r[f] for f in FACTORS)
+        assert math.isclose(r.prediction, want, rel_tol=1e-12, abs_tol=1e-15)

@@ -194,3 +194,13 @@ def test_awkward_lines(spark):
     }
     bad = {r.line_id for r in dl.quarantine(raw, dl.USERS).collect()}
     assert bad == {5, 7, 9}
+
+
+def test_scan_job_stores_rows_and_quarantine(spark, scratch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    valid, bad, _, _ = expected(folder)
+    out = os.path.join(scratch, "users")
+    stored = plans.scan_users(spark, folder, out)
+    assert stored.count() == len(valid["users.csv"])
+    quarantined = {r.line_id for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert quarantined == {lid for lid, src, _ in bad if src == "users.csv"}
