@@ -112,9 +112,29 @@ def series_lines(telemetry: DataFrame, series: list[str] | None = None, n: int =
     )
 
 
-def export_indexed_series(telemetry: DataFrame, out: str, series: list[str] | None = None, n: int = 100) -> DataFrame:
+def series_rows(telemetry: DataFrame, series: list[str] | None = None) -> DataFrame:
+    """Every value of each series as (series, idx, value), idx counting lines from 0 in line order.
+
+    The unbounded form of the export: positions come from the distributed row numbering and
+    no series is ever gathered into one row.
+    """
+    series = series or SERIES
+    indexed = ordering.with_row_index(telemetry.select("line_no", *series), "line_no", "idx")
+    return indexed.select(
+        "idx", F.inline(F.array(*[F.struct(F.lit(s).alias("series"), F.col(s).alias("value")) for s in series]))
+    ).select("series", "idx", "value")
+
+
+def export_indexed_series(telemetry: DataFrame, out: str, series: list[str] | None = None, n: int | None = 100) -> DataFrame:
     """Store the first n values of each series as indexed lines and write each series as a text
-    output of its own (``out/series/series=<name>/``). Returns the stored (series, line) rows."""
+    output of its own (``out/series/series=<name>/``). Returns the stored (series, line) rows.
+
+    With ``n=None`` every value is exported instead, as a table of (series, idx, value) rows
+    partitioned by series under ``out/series_rows``, which is returned.
+    """
+    if n is None:
+        series_rows(telemetry, series).write.mode("errorifexists").partitionBy("series").parquet(f"{out}/series_rows")
+        return telemetry.sparkSession.read.parquet(f"{out}/series_rows")
     write_table(series_lines(telemetry, series, n), f"{out}/series_table")
     stored = telemetry.sparkSession.read.parquet(f"{out}/series_table")
     write_text_by_key(stored, "series", "line", f"{out}/series")

@@ -100,3 +100,13 @@ def test_catalog_upsert_equals_full_build_and_is_idempotent(spark, odd, duck_odd
     assert not catalog_store.merge_ratings(spark, root, books, readers, ratings.limit(5), "ratings-from-2004")
     after = sorted(normalize(r) for r in catalog_store.read_catalog(spark, root).collect())
     assert before == after
+
+
+def test_unbounded_series_export_round_trips(spark, odd, duck_odd, scratch):
+    stored = reports.export_indexed_series(telemetry_plans.telemetry(spark, odd), scratch, n=None)
+    got = {(r.series, r.idx): r.value for r in stored.collect()}
+    rows = duck_odd.execute(f"SELECT {', '.join(reports.SERIES)} FROM telemetry ORDER BY line_no").fetchall()
+    assert len(got) == len(rows) * len(reports.SERIES)
+    for i, row in enumerate(rows):
+        for j, name in enumerate(reports.SERIES):
+            assert normalize(got[(name, i)]) == normalize(row[j])
