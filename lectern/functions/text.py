@@ -1,16 +1,13 @@
 """Text rules: spelling keys for names and places, and the decimal text of doubles.
 
-Unicode NFC normalisation and shortest round-trip number formatting have no built-in Spark
-function, so they are small Arrow-batched pandas UDFs; callers apply them after reducing the
-data to distinct values wherever possible.
+Unicode NFC normalisation has no built-in Spark function, so it is a small Arrow-batched pandas
+UDF; callers apply it after reducing the data to distinct values wherever possible.
 """
 
 from __future__ import annotations
 
 import sys
 
-import decimal
-import math
 import unicodedata
 
 import pandas as pd
@@ -44,45 +41,43 @@ def spelling_key(col) -> Column:
     return nfc(F.lower(squeeze_spaces(col)))
 
 
-def java_double_text_value(v) -> str:
-    """Shortest decimal text that reads back to ``v``, laid out as Java prints doubles.
+def java_double_text(col) -> Column:
+    """Shortest decimal text that reads back to the same double, laid out as Java prints doubles.
 
     At least one fractional digit; scientific form ``d.dddE[-]n`` when ``|v| < 1e-3`` or
-    ``|v| >= 1e7``. NULL is written ``null``.
+    ``|v| >= 1e7`` (``7.0E-4``, ``-1.0``, ``255.0``, ``1.0E7``); NULL is written ``null``.
+    Runs in the JVM: the first of 1 to 17 significant digits whose text parses back to the same
+    double gives the digits, which are then laid out by the rules above.
     """
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return "null" if v is None else "NaN"
-    v = float(v)
-    if math.isinf(v):
-        return "Infinity" if v > 0 else "-Infinity"
-    if v == 0.0:
-        return "-0.0" if math.copysign(1.0, v) < 0 else "0.0"
-    sign, digits, exp = decimal.Decimal(repr(v)).as_tuple()
-    digits = list(digits)
-    while len(digits) > 1 and digits[-1] == 0:
-        digits.pop()
-        exp += 1
-    text = "".join(str(d) for d in digits)
-    point = len(text) + exp  # digits before the decimal point
-    prefix = "-" if sign else ""
-    if 1e-3 <= abs(v) < 1e7:
-        if point <= 0:
-            body = "0." + "0" * (-point) + text
-        elif point >= len(text):
-            body = text + "0" * (point - len(text)) + ".0"
-        else:
-            body = text[:point] + "." + text[point:]
-        return prefix + body
-    mantissa = text[0] + "." + (text[1:] or "0")
-    return f"{prefix}{mantissa}E{point - 1}"
-
-
-@F.pandas_udf(T.StringType())
-def _java_double_text(values: pd.Series) -> pd.Series:
-    return values.map(java_double_text_value)
-
-
-def java_double_text(col) -> Column:
-    """Column form of :func:`java_double_text_value`; NULL becomes the text ``null``."""
-    col = _c(col).cast("double")
-    return F.when(col.isNull(), F.lit("null")).otherwise(_java_double_text(col))
+    v = _c(col).cast("double")
+    candidates = [F.format_string(f"%.{p}e", v) for p in range(17)]
+    chosen = F.coalesce(*[F.when(c.try_cast("double") == v, c) for c in candidates])
+    body = F.regexp_replace(chosen, "^-", "")
+    exponent = F.substring_index(body, "e", -1).try_cast("int")
+    stripped = F.regexp_replace(F.regexp_replace(F.substring_index(body, "e", 1), r"\.", ""), "0+$", "")
+    digits = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+    point = exponent + 1  # digits before the decimal point
+    n = F.length(digits)
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.lit(1000))))
+    )
+    scientific = F.concat(
+        F.substring(digits, 1, 1),
+        F.lit("."),
+        F.when(n > 1, F.substring(digits, F.lit(2), F.lit(1000))).otherwise(F.lit("0")),
+        F.lit("E"),
+        exponent.cast("string"),
+    )
+    magnitude = F.abs(v)
+    laid_out = F.when((magnitude >= 1e-3) & (magnitude < 1e7), plain).otherwise(scientific)
+    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
+    return (
+        F.when(v.isNull(), F.lit("null"))
+        .when(F.isnan(v), F.lit("NaN"))
+        .when(v == float("inf"), F.lit("Infinity"))
+        .when(v == float("-inf"), F.lit("-Infinity"))
+        .when(v == 0, v.cast("string"))
+        .otherwise(F.concat(sign, laid_out))
+    )

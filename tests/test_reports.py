@@ -1,16 +1,48 @@
 """Report jobs: stored results, written text outputs and the catalog kept current by merges."""
 
+import decimal
 import glob
 import math
 import os
+import random
+import struct
 
-from lectern.functions.text import java_double_text_value
+from pyspark.sql import functions as F
+
+from lectern.functions.text import java_double_text
 from lectern.plans import catalog_store, reports
 from lectern.plans import reviews as review_plans
 from lectern.plans import telemetry as telemetry_plans
 from tests.compare import assert_same_rows, normalize
 
 
+def java_double_text_value(v):
+    """Reference layout in plain Python: shortest round-trip digits from repr, Java's layout."""
+    if v is None:
+        return "null"
+    if math.isnan(v):
+        return "NaN"
+    if math.isinf(v):
+        return "Infinity" if v > 0 else "-Infinity"
+    if v == 0.0:
+        return "-0.0" if math.copysign(1.0, v) < 0 else "0.0"
+    sign, digits, exp = decimal.Decimal(repr(v)).as_tuple()
+    digits = list(digits)
+    while len(digits) > 1 and digits[-1] == 0:
+        digits.pop()
+        exp += 1
+    text = "".join(str(d) for d in digits)
+    point = len(text) + exp
+    prefix = "-" if sign else ""
+    if 1e-3 <= abs(v) < 1e7:
+        if point <= 0:
+            return prefix + "0." + "0" * (-point) + text
+        if point >= len(text):
+            return prefix + text + "0" * (point - len(text)) + ".0"
+        return prefix + text[:point] + "." + text[point:]
+    return f"{prefix}{text[0]}.{text[1:] or '0'}E{point - 1}"
+
+
 def _text(path):
     lines = []
     for f in sorted(glob.glob(os.path.join(path, "part-*"))):
@@ -63,14 +95,17 @@ def test_series_export_reads_back_exactly(spark, sf001, duck_sf001, scratch):
                 assert ("E" in text) == (abs(v) < 1e-3 or abs(v) >= 1e7)
 
 
-def test_double_text_layout():
-    assert [java_double_text_value(v) for v in (0.5, 0.0002, -1.0)] == ["0.5", "2.0E-4", "-1.0"]
-    assert java_double_text_value(1e7) == "1.0E7"
-    assert java_double_text_value(1e23) == "1.0E23"
-    assert java_double_text_value(9999999.0) == "9999999.0"
-    assert java_double_text_value(0.001) == "0.001"
-    assert java_double_text_value(123456.789) == "123456.789"
-    assert java_double_text_value(None) == "null"
+def test_double_text_layout(spark):
+    fixed = [0.5, 0.0002, -1.0, 1e7, 1e23, 9999999.0, 0.001, 123456.789, 7.0e-4, 5e-324, 0.1 + 0.2, -0.0, 0.0, None]
+    rng = random.Random(5)
+    drawn = [struct.unpack("d", struct.pack("Q", rng.getrandbits(64)))[0] for _ in range(2000)]
+    drawn += [rng.uniform(-1, 1) * 10 ** rng.randint(-12, 12) for _ in range(2000)]
+    values = fixed + [v for v in drawn if not math.isnan(v)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.t for r in df.select(java_double_text(F.col("v")).alias("t")).collect()]
+    assert got[:3] == ["0.5", "2.0E-4", "-1.0"]
+    assert got[3:5] == ["1.0E7", "1.0E23"]
+    assert got == [java_double_text_value(v) for v in values]
 
 
 def test_three_way_report(spark, sf001, duck_sf001, scratch):
