@@ -173,10 +173,11 @@ def energy_correlation_report(spark: SparkSession, folder: str, out: str | None
 def three_way_report_lines(result: DataFrame) -> DataFrame:
     """One 'label: value' line per three-way correlation value, in column order (ord, line)."""
     rows = [
-        F.struct(F.lit(i + 1).alias("ord"), _line(F.lit(c), java_double_text(F.col(c))).alias("line"))
+        F.struct(F.lit(i + 1).alias("ord"), F.lit(c).alias("label"), F.col(c).cast("double").alias("value"))
         for i, c in enumerate(THREE_WAY_COLUMNS)
     ]
-    return result.select(F.inline(F.array(*rows)))
+    long = result.select(F.inline(F.array(*rows)))
+    return long.select("ord", _line(F.col("label"), java_double_text(F.col("value"))).alias("line"))
 
 
 def three_way_correlation_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
