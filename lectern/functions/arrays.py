@@ -14,7 +14,8 @@ def floor_div(total: Column, count: Column) -> Column:
     """Exact integer floor of ``total / count`` for ``count > 0``; NULL when ``count`` is 0."""
     count = F.nullif(count.cast("bigint"), F.lit(0).cast("bigint"))
     total = total.cast("bigint")
-    return ((total - F.pmod(total, count)) / count).cast("bigint")
+    exact = (total - F.pmod(total, count)).cast("decimal(38,0)") / count.cast("decimal(38,0)")
+    return exact.cast("bigint")
 
 
 def array_drop_unknown(ages) -> Column:

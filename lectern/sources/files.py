@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from lectern.sources.delimited import BOOKS, RATINGS, TELEMETRY, USERS, parse_source
 
 
-def read_raw_lines(spark: SparkSession, path: str, source: str, encoding: str = "UTF-8") -> DataFrame:
+def read_raw_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
     """Lines of the text file(s) at ``path`` as ``(line_id, source, line)`` with a header per file.
 
-    ``line_id`` increases with the position of a line in its file. Each file's first line is its
+    Files are read as UTF-8. ``line_id`` increases with the position of a line in its file. Each file's first line is its
     header; for review sources every line equal to its own file's header is dropped here, so
     several files with headers can be read together.
     """
-    reader = spark.read.option("encoding", encoding) if encoding.upper() != "UTF-8" else spark.read
-    lines = reader.text(path).select(
+    lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("value").alias("line"),
@@ -36,30 +35,30 @@ def read_raw_lines(spark: SparkSession, path: str, source: str, encoding: str =
     )
 
 
-def _scan_file(spark: SparkSession, path: str, source: str, encoding: str) -> DataFrame:
-    raw = read_raw_lines(spark, path, source, encoding)
+def _scan_file(spark: SparkSession, path: str, source: str) -> DataFrame:
+    raw = read_raw_lines(spark, path, source)
     # Headers are already gone per file; the first remaining line is data, so skip the source-level test.
     return parse_source(raw, source).filter(F.col("reason").isNull()).drop("line", "reason")
 
 
-def read_users(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_users(spark: SparkSession, path: str) -> DataFrame:
     """Typed readers (line_id, user_id, location, age) from users file(s)."""
-    return _scan_file(spark, path, USERS, encoding)
+    return _scan_file(spark, path, USERS)
 
 
-def read_books(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_books(spark: SparkSession, path: str) -> DataFrame:
     """Typed books (line_id, isbn, title, author, year, publisher) from books file(s); extra fields ignored."""
-    return _scan_file(spark, path, BOOKS, encoding)
+    return _scan_file(spark, path, BOOKS)
 
 
-def read_ratings(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Typed ratings (line_id, user_id, isbn, rating) from ratings file(s)."""
-    return _scan_file(spark, path, RATINGS, encoding)
+    return _scan_file(spark, path, RATINGS)
 
 
-def read_telemetry(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
     """Typed telemetry lines (line_id and the 14 fields) from headerless log file(s)."""
-    return _scan_file(spark, path, TELEMETRY, encoding)
+    return _scan_file(spark, path, TELEMETRY)
 
 
 __all__ = ["read_raw_lines", "read_users", "read_books", "read_ratings", "read_telemetry"]
