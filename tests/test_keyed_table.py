@@ -1,0 +1,43 @@
+"""The keyed table's batch merges: applied once, and safe to re-run after a failure at any step."""
+
+import os
+import shutil
+
+from pyspark.sql import functions as F
+
+from lectern.sources.keyed_table import KeyedTable
+
+
+def _add(current, updates):
+    both = current.unionByName(updates.select(*current.columns))
+    return both.groupBy("k", "bucket").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def _rows(table):
+    return sorted(tuple(r) for r in table.read().collect())
+
+
+def test_batches_apply_once_and_recover_after_a_failure(spark, scratch):
+    root = os.path.join(scratch, "counts")
+    schema = "k string, n bigint"
+    initial = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], schema)
+    table = KeyedTable.create(spark, root, initial.schema, ["k"], buckets=4, initial=initial)
+    batch = spark.createDataFrame([("a", 10), ("d", 5)], schema)
+
+    assert table.merge(batch, "b1", _add)
+    after = _rows(table)
+    assert after == [("a", 11), ("b", 2), ("c", 3), ("d", 5)]
+    assert not table.merge(batch, "b1", _add)
+    assert _rows(table) == after
+
+    # A failure after the swap but before the commit record: the re-run repeats the swap from
+    # the same staged buckets instead of adding the batch a second time.
+    shutil.rmtree(os.path.join(root, "log", "b1", "committed"))
+    assert table.state("b1") == "prepared"
+    assert table.merge(batch, "b1", _add)
+    assert _rows(table) == after
+
+    # A later batch merges on top of the recovered table.
+    second = spark.createDataFrame([("b", 1)], schema)
+    assert table.merge(second, "b2", _add)
+    assert _rows(table) == [("a", 11), ("b", 3), ("c", 3), ("d", 5)]
