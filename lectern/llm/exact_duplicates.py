@@ -2,6 +2,7 @@
 
 Sampled splitters deal the texts into ranges, an external sort of each range brings equal texts next
 to each other, and comparing neighbours in full finds the groups. Only DataFrame functions are used.
+The splitters are made of the texts' first characters and a hash, so that long texts don't reach the driver.
 
 A text with very many copies would fill one range. Texts that hold more than ``1 / HOT_TEXTS`` of all
 rows (so fewer than ``HOT_TEXTS`` texts) are therefore dealt into ``PARTS`` ranges each; what these
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_TEXTS = 2_000
+SPLITTER_CHARS = 32
 PARTS = 32
 
 
@@ -43,18 +45,18 @@ def mark_exact_duplicates(
         F.col(id_col).alias("id"),
         (normalise(body) if normalise else body).alias("body"),
         (F.col(text_col) if normalise else F.col(text_col).isNull()).alias("original"),
-    ).withColumn("hash", F.xxhash64("body"))
+    ).withColumns({"hash": F.xxhash64("body"), "start": F.substring("body", 1, SPLITTER_CHARS)})
 
     hot = _hot_hashes(rows)
     part = F.when(F.col("hash").isin(hot) & F.col("id").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(PARTS))).otherwise(F.lit(0)) if hot else None
-    keys = ["body", "part"] if hot else ["body"]
+    splitters = ["start", "hash", "part"] if hot else ["start", "hash"]
     rows = rows.withColumn("part", part) if hot else rows
     best = F.max("id") if keep == "largest" else F.min("id")
     first = F.col("id").desc_nulls_last() if keep == "largest" else F.col("id").asc_nulls_last()
 
-    equal = Window.partitionBy(*keys)
+    equal = Window.partitionBy(*splitters, "body")
     # The range partitioning already holds equal keys together, so the window adds only the sort.
-    marked = rows.repartitionByRange(*keys).select(
+    marked = rows.repartitionByRange(*splitters).select(
         "*",
         best.over(equal).alias("keep_id"),
         F.count(F.lit(1)).over(equal).alias("group_size"),
