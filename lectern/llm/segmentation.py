@@ -23,6 +23,7 @@ import heapq
 import itertools
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ CUT = re.compile(rf" [^ ]{{0,{LONGEST_UNIT - 1}}}|[^ ]{{1,{LONGEST_UNIT}}}")
 CACHED_OPTIONS = 10_000_000
 #: Branches this much less likely (as a log) than where a way begins are never the next best.
 FAINT = 60.0
-GROUP_CHARS = 1_500_000
+GROUP_CHARS = 1_000_000
 
 
 class Lattices:
@@ -58,14 +59,16 @@ class Lattices:
         self.byte_ids = np.array([self.bytes[b] for b in range(128)])
         usable = [i for i in ids if not (vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) or SPACE in vocabulary.id_to_piece(i)[1:])]
         names = {i: vocabulary.id_to_piece(i).replace(SPACE, " ") for i in usable}
-        #: By length: sorted hashes of the pieces, their ids and weights.
+        #: By length: sorted hashes of the pieces, their ids and weights, and which first bits the hashes have.
         self.pieces = {}
         for length, group in itertools.groupby(sorted(usable, key=lambda i: len(names[i])), key=lambda i: len(names[i])):
             numbers = np.array(list(group))
             hashes = _hashes(_codes([names[i] for i in numbers.tolist()]))[0][:, 0]
             order = np.argsort(hashes)
             weights = np.array([(10.0 - vocabulary.get_score(i)) ** -sharpness for i in numbers.tolist()])
-            self.pieces[length] = hashes[order], numbers[order], weights[order]
+            possible = np.zeros(1 << 18, bool)
+            possible[hashes >> np.uint64(46)] = True
+            self.pieces[length] = hashes[order], numbers[order], weights[order], possible
         self.rare = (10.0 + len(ids)) ** -sharpness
         self.forget()
 
@@ -104,11 +107,13 @@ class Lattices:
         weight, piece = np.zeros((rows, size, longest)), np.zeros((rows, size, longest), np.int64)
         for length, hashes in enumerate(_hashes(codes, longest), 1):
             if length in self.pieces:
-                names, numbers, weights = self.pieces[length]
-                at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
-                known = names[at] == hashes
-                weight[:, : size - length + 1, length - 1] = np.where(known, weights[at], 0)
-                piece[:, : size - length + 1, length - 1] = numbers[at]
+                names, numbers, weights, possible = self.pieces[length]
+                row, i = np.nonzero(possible[hashes >> np.uint64(46)])
+                at = np.minimum(np.searchsorted(names, hashes[row, i]), len(names) - 1)
+                known = names[at] == hashes[row, i]
+                row, i, at = row[known], i[known], at[known]
+                weight[row, i, length - 1] = weights[at]
+                piece[row, i, length - 1] = numbers[at]
         bare = weight[:, :, 0] == 0  # characters without a piece stand for their bytes
         weight[:, :, 0][bare] = self.rare
         piece[:, :, 0][bare] = np.where(codes[bare] < 128, self.byte_ids[codes[bare] & 127], -codes[bare].astype(np.int64))
@@ -197,7 +202,7 @@ class Search:
         self.roots = np.fromiter(map(lattices.units.__getitem__, units), np.int64, len(units))
         self.seed = np.uint64(seed & 0xFFFFFFFFFFFFFFFF)
         self.found: list[tuple[np.ndarray, float, float]] = []  # way, log-probability, waiting time
-        self.ways: list[tuple[np.ndarray, np.ndarray]] = []  # way, number of the unit of each step
+        self.sizes: list[np.ndarray] = []  # steps in each unit, for each way found
         wait = -np.log(uniform(np.array([self.seed]) ^ np.uint64(0x5851F42D4C957F2D)))[0]
         # waiting time, number of the way it leaves, step where it leaves, options not allowed there, log of its probability before that step
         self.branches = [(float(wait), -1, 0, (), 0.0)]
@@ -207,41 +212,45 @@ class Search:
         wait, origin, step, barred, before = heapq.heappop(self.branches)
         if origin < 0:
             return wait, np.zeros(0, np.int64), np.zeros(0, np.int64), 0, self.roots, before, None
-        way, units = self.ways[origin]
-        unit = int(units[step])
+        way, sizes = self.found[origin][0], self.sizes[origin]
+        ends = np.cumsum(sizes)
+        unit = int(np.searchsorted(ends, step, side="right"))
         state = _state_of(lattices, way[step])
         options = [o for o in range(lattices.first[state], _end_of(lattices, state)) if o not in barred]
         shares = np.exp(lattices.log[options].astype(np.float64))
-        draw = uniform(np.array([self.seed + np.uint64(len(self.ways) * 7919 + step)]) ^ np.uint64(0x2545F4914F6CDD1D))[0]
+        draw = uniform(np.array([self.seed + np.uint64(len(self.found) * 7919 + step)]) ^ np.uint64(0x2545F4914F6CDD1D))[0]
         option = options[min(int(np.searchsorted(np.cumsum(shares) / shares.sum(), draw)), len(options) - 1)]
         left = (barred + (option,), step, before) if len(options) > 1 else None
         states = self.roots[unit:].copy()
         states[0] = lattices.next[option]
-        return wait, np.append(way[:step], option), np.append(units[:step], unit), unit, states, before + float(lattices.log[option]), left
+        within = step + 1 - int(ends[unit] - sizes[unit])  # steps settled in this unit
+        return wait, np.append(way[:step], option), np.append(sizes[:unit], within), unit, states, before + float(lattices.log[option]), left
 
-    def close(self, lattices: Lattices, opened: tuple, way: np.ndarray, sizes: np.ndarray, wanted: int) -> None:
+    def close(self, lattices: Lattices, opened: tuple, way: np.ndarray, logs: np.ndarray, sizes: np.ndarray, wanted: int) -> None:
         """Note the segmentation found and the best ``wanted`` branches left behind on the way."""
-        wait, settled, settled_units, unit, _, before, left = opened
-        number = len(self.ways)
-        logs = lattices.log[way].astype(np.float64)
+        wait, settled, settled_sizes, _, _, before, left = opened
+        number = len(self.found)
         upto = before + np.cumsum(logs)
-        whole = np.concatenate([settled, way])
-        self.ways.append((whole, np.concatenate([settled_units, unit + np.repeat(np.arange(len(sizes)), sizes)])))
-        self.found.append((whole, float(upto[-1]) if len(way) else before, wait))
+        if len(settled):
+            way = np.concatenate([settled, way])
+            sizes = np.concatenate([settled_sizes[:-1], [settled_sizes[-1] + sizes[0]], sizes[1:]])
+        self.sizes.append(sizes)
+        self.found.append((way, float(upto[-1]) if len(upto) else before, wait))
         if left:
             barred, step, prefix = left
             share = 1 - np.exp(lattices.log[list(barred)].astype(np.float64)).sum()
             if share > 1e-6:
                 self._leave(wait, prefix + np.log(share), number, step, barred, prefix)
         near = int(np.searchsorted(-upto, FAINT - before)) + 1
-        share = -np.expm1(logs[:near])
+        logs, upto = logs[:near], upto[:near]
+        share = -np.expm1(logs)
         some = np.flatnonzero(share > 1e-12)
         if len(some):
             noise = -np.log(uniform((self.seed ^ np.uint64(0x14057B7EF767814F)) + np.uint64(number << 32) + some.astype(np.uint64)))
             order = np.log(noise) - np.log(share[some]) - (upto - logs)[some]
             for i in np.argpartition(order, wanted)[:wanted] if len(order) > wanted else range(len(order)):
                 at = some[i]
-                item = (wait + float(np.exp(min(order[i], 700.0))), number, len(settled) + int(at), (int(way[at]),), float(upto[at] - logs[at]))
+                item = (wait + float(np.exp(min(order[i], 700.0))), number, len(settled) + int(at), (int(way[len(settled) + at]),), float(upto[at] - logs[at]))
                 heapq.heappush(self.branches, item)
 
     def _leave(self, wait: float, log_mass: float, number: int, step: int, barred: tuple, before: float) -> None:
@@ -275,8 +284,10 @@ def sample_segmentations(lattices: Lattices, texts: list[str], seeds: list[int],
         way, sizes = lattices.descend(states, base + (unit.astype(np.uint64) << np.uint64(8)))
         ends = np.cumsum(counts)
         steps = np.concatenate([[0], np.cumsum(sizes)])
+        logs = lattices.log[way].astype(np.float64)
         for search, found, end, count in zip(going, opened, ends, counts):
-            search.close(lattices, found, way[steps[end - count] : steps[end]], sizes[end - count : end], k - turn)
+            own = slice(steps[end - count], steps[end])
+            search.close(lattices, found, way[own], logs[own], sizes[end - count : end], k - turn)
     return [[(way, log, _inclusion(log, s.branches[0][0] if s.branches else np.inf)) for way, log, _ in s.found] for s in searches]
 
 
@@ -288,35 +299,41 @@ def _inclusion(log: float, limit: float) -> float:
     return float(np.log(-np.expm1(-np.exp(log_rate)))) if log_rate > -30 else float(log_rate)
 
 
-def segment(text: Column, key: Column, model_file: str, k: int = 2, sharpness: float = 0.5) -> Column:
-    """An array of up to ``k`` different sampled segmentations of each text, in the order drawn.
+def segment_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", k: int = 2, sharpness: float = 0.5) -> DataFrame:
+    """Up to ``k`` different sampled segmentations of each text, in the order drawn.
 
-    Each has its piece ``ids``, its ``log_prob``, and ``log_inclusion``, the log of the probability that
-    a sample of this size holds it (for weights that undo the sampling). The noise depends on ``key``
-    alone, so equal rows get equal samples. Null and empty texts have one segmentation without pieces;
-    texts with fewer than ``k`` segmentations get all of them.
+    Returns a row for each: the identifier, ``sample`` (from 0), its piece ``ids``, its ``log_prob``, and
+    ``log_inclusion``, the log of the probability that a sample of this size holds it (for weights that
+    undo the sampling). The noise depends on the identifier alone, so equal rows get equal samples. Null
+    and empty texts have one segmentation without pieces; texts with fewer than ``k`` segmentations get
+    all of them. An empty table gives an empty result.
     """
     with open(model_file, "rb") as file:
         model = file.read()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("seed"))
+    names = [id_col, "sample", "ids", "log_prob", "log_inclusion"]
+    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, sample int, ids array<int>, log_prob double, log_inclusion double"
 
-    @F.arrow_udf("array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>")
-    def draw(texts: pa.Array, keys: pa.Array) -> pa.Array:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = kept(f"lattices{zlib.crc32(model)}_{sharpness}", lambda: Lattices(model, sharpness))
-        ids, logs, inclusions, found = [], [], [], []
-        for start, end in _groups(texts):
-            some = [t or "" for t in texts[start:end].to_pylist()]
-            for samples in sample_segmentations(lattices, some, keys[start:end].to_pylist(), k):
-                found.append(len(samples))
-                for way, log, inclusion in samples:
-                    ids.append(lattices.ids(way))
-                    logs.append(log)
-                    inclusions.append(inclusion)
-        offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-        pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-        samples = pa.StructArray.from_arrays([pieces, pa.array(logs, pa.float64()), pa.array(inclusions, pa.float64())], names=["ids", "log_prob", "log_inclusion"])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(found)]).astype(np.int32)), samples)
-
-    return draw(text, F.xxhash64(key))
+        for batch in batches:
+            for start, end in _groups(batch.column("text")):
+                part = batch.slice(start, end - start)
+                found = sample_segmentations(lattices, [t or "" for t in part.column("text").to_pylist()], part.column("seed").to_pylist(), k)
+                drawn = [s for samples in found for s in samples]
+                counts = np.array([len(samples) for samples in found])
+                ids = [lattices.ids(way) for way, _, _ in drawn]
+                offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+                columns = [
+                    part.column("id").take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+                    pa.array(np.concatenate([np.arange(n) for n in counts]).astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))),
+                    pa.array([log for _, log, _ in drawn], pa.float64()),
+                    pa.array([inclusion for _, _, inclusion in drawn], pa.float64()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return rows.mapInArrow(draw, schema)
 
 
 def _groups(texts: pa.Array) -> list[tuple[int, int]]:
@@ -344,9 +361,3 @@ def decode(ids: Column, model_file: str) -> Column:
         return pa.array([t if t is None else t.decode("utf-8", "replace") for t in found], pa.string())
 
     return join(ids)
-
-
-def segment_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", k: int = 2) -> DataFrame:
-    """One row per sampled segmentation: the identifier, ``sample`` (from 0), ids, log_prob, log_inclusion."""
-    samples = docs.select(F.col(id_col), F.posexplode(segment(F.col(text_col), F.col(id_col), model_file, k)).alias("sample", "drawn"))
-    return samples.select(id_col, "sample", "drawn.*")

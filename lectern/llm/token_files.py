@@ -36,7 +36,7 @@ ship(__name__)
 
 NO_ID = -(1 << 63)
 SHARD_CHARS = 16_000_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 #: A word and the punctuation after it, without apostrophes, which can belong to either.
 LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 INDEX_SCHEMA = "doc_id bigint, shard bigint, offset bigint, size bigint, n_tokens bigint, ids_crc32 bigint"
