@@ -16,8 +16,8 @@ def isbn_form(isbn) -> Column:
     """'isbn10' for nine ASCII digits then a digit, X or x; 'isbn13' for 13 ASCII digits; else 'other'."""
     isbn = F.col(isbn) if isinstance(isbn, str) else isbn
     return (
-        F.when(isbn.rlike("^[0-9]{9}[0-9Xx]$"), F.lit("isbn10"))
-        .when(isbn.rlike("^[0-9]{13}$"), F.lit("isbn13"))
+        F.when(isbn.rlike(r"^[0-9]{9}[0-9Xx]\z"), F.lit("isbn10"))
+        .when(isbn.rlike(r"^[0-9]{13}\z"), F.lit("isbn13"))
         .otherwise(F.lit("other"))
     )
 

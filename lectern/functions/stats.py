@@ -22,11 +22,18 @@ def pearson(x, y) -> Column:
     """Population Pearson correlation of ``x`` and ``y`` over rows where both are non-NULL.
 
     Written with the ``regr_*`` aggregates, which drop a row when either value is NULL and keep
-    numerically stable running moments. ``try_divide`` makes a zero spread, a single row or no
-    rows NULL instead of failing under ANSI mode.
+    numerically stable running moments. NULL unless both columns vary. Merged moments of a constant
+    column can differ slightly from 0, so its smallest and largest value tell whether it varies.
     """
     x, y = _c(x), _c(y)
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+    return F.when(_varies(x, y) & _varies(y, x), r)
+
+
+def _varies(x: Column, other: Column) -> Column:
+    """Whether ``x`` has different values over rows where ``other`` is non-NULL too."""
+    paired = F.when(other.isNotNull(), x)
+    return F.min(paired) < F.max(paired)
 
 
 def pair_count(x, y) -> Column:

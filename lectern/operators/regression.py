@@ -29,10 +29,11 @@ NO_SPREAD = 1e-12
 
 
 def moments(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: n, the mean of each column and the covariance of each pair, over complete rows."""
+    """One row: n, each column's mean and whether it varies, and each pair's covariance, over complete rows."""
     complete = df.filter(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in columns)))
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)]
+    aggs += [(F.min(c) < F.max(c)).alias(f"v{i}") for i, c in enumerate(columns)]
     for i in range(len(columns)):
         for j in range(i, len(columns)):
             aggs.append(F.covar_pop(columns[i], columns[j]).alias(f"s{i}_{j}"))
@@ -45,7 +46,9 @@ def _unpack(row, k: int) -> tuple[int, np.ndarray, np.ndarray]:
     cov = np.empty((k, k))
     for i in range(k):
         for j in range(i, k):
-            cov[i, j] = cov[j, i] = row[f"s{i}_{j}"]
+            # Merged moments of a constant column can differ slightly from 0.
+            varies = row[f"v{i}"] and row[f"v{j}"]
+            cov[i, j] = cov[j, i] = row[f"s{i}_{j}"] if varies or row[f"s{i}_{j}"] is None else 0.0
     return n, mean, cov
 
 

@@ -28,7 +28,7 @@ def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.
     )
 
 
-def _frequent_in_partition(key: str, epsilon: float):
+def _frequent_in_partition(key: str, k: int, epsilon: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: list[pd.Series] = []
         rows = 0
@@ -40,7 +40,7 @@ def _frequent_in_partition(key: str, epsilon: float):
         if rows == 0:
             return
         counts = pd.concat(parts).groupby(level=0, dropna=False).sum()
-        kept = counts[counts >= epsilon * rows]
+        kept = counts[(counts >= epsilon * rows) | (counts.rank(method="first", ascending=False) <= k)]
         yield pd.DataFrame({key: kept.index.astype(object), "partial": kept.to_numpy().astype("int64")})
 
     return run
@@ -49,15 +49,15 @@ def _frequent_in_partition(key: str, epsilon: float):
 def approx_top_keys(df: DataFrame, key: str, k: int = 20, epsilon: float = 0.001) -> DataFrame:
     """The ``k`` most frequent values of ``key`` with counts that undercount by less than epsilon * N.
 
-    Each task counts its own rows and forwards only the keys holding at least ``epsilon`` of
-    them; everything dropped adds up to less than ``epsilon * N`` per key over all tasks. Only
+    Each task counts its own rows and forwards the keys holding at least ``epsilon`` of them and its
+    ``k`` most frequent ones, so that ``k`` keys are found however evenly they are spread; everything dropped adds up to less than ``epsilon * N`` per key over all tasks. Only
     frequent keys are shuffled, so there is no exact count of every key. Guarantees: each
     est_count lies in (exact - epsilon*N, exact]; every returned key's exact count is at least
     the k-th largest exact count minus epsilon*N; every key above that count plus epsilon*N is
     returned.
     """
     schema = f"{key} string, partial bigint"
-    partial = df.select(key).mapInPandas(_frequent_in_partition(key, epsilon), schema)
+    partial = df.select(key).mapInPandas(_frequent_in_partition(key, k, epsilon), schema)
     return (
         partial.groupBy(key)
         .agg(F.sum("partial").cast("bigint").alias("est_count"))

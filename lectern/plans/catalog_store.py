@@ -60,7 +60,7 @@ SPLIT_AT = dt.datetime(2004, 1, 1, tzinfo=dt.timezone.utc)
 def catalog_upsert_ratings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the catalog from ratings before 2004-01-01 UTC, store it, then merge the rest into it.
 
-    The second batch holds every other row, NULL rated_at included. Returns the stored catalog
+    A second run on the same ``root`` changes nothing. The second batch holds every other row, NULL rated_at included. Returns the stored catalog
     after the merge, which equals the catalog built from all ratings at once.
     """
     root = root or work_dir(spark, "catalog_store")
@@ -70,6 +70,7 @@ def catalog_upsert_ratings(spark: SparkSession, folder: str, root: str | None =
     early = F.col("rated_at") < F.lit(SPLIT_AT)
     first = ratings.filter(early)
     second = ratings.filter(~F.coalesce(early, F.lit(False)))
-    create_catalog_table(rv.build_catalog(books, readers, first), root)
+    if not KeyedTable.exists(spark, root):
+        create_catalog_table(rv.build_catalog(books, readers, first), root)
     merge_ratings(spark, root, books, readers, second, "ratings-from-2004")
     return read_catalog(spark, root)

@@ -26,10 +26,10 @@ CSV_SOURCES = [USERS, BOOKS, RATINGS]
 # '"'. Possessive quantifiers keep matching linear and free of deep recursion on long fields.
 QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # One field preceded by its separator; the line is prefixed with ';' so every field has one.
-FIELD = ";(" + QUOTED + r"(?=;|$)|[^;]*)"
-INTEGER = r"^-?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
+FIELD = ";(" + QUOTED + r"(?=;|\z)|[^;]*)"
+INTEGER = r"^-?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
 
 TELEMETRY_NUMBERS = [
     "energy_rate",
@@ -65,7 +65,7 @@ def csv_tokens(line: Column) -> Column:
 
 
 def is_quoted(token: Column) -> Column:
-    return token.rlike("^" + QUOTED + "$")
+    return token.rlike("^" + QUOTED + r"\z")
 
 
 def unquote(token: Column) -> Column:

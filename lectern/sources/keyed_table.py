@@ -10,14 +10,16 @@ Every step can be repeated: a committed batch is skipped; a batch that failed be
 from the same staged files. So a streaming sink that merges micro-batch ``n`` under the id
 ``n`` applies each batch exactly once, even when the stream replays it after a restart.
 
-Layout under ``root``: ``data/bucket=<k>/`` rows, ``meta/`` the schema, keys and bucket count,
-``staging/<batch>/`` rebuilt buckets, ``log/<batch>/<state>/`` batch states.
+Layout under ``root``: ``data-<id>/bucket=<k>/`` rows, ``meta/`` the schema, keys, bucket count and
+data folder, ``staging/<batch>/`` rebuilt buckets until they are committed, ``log/<batch>/<state>/``
+batch states. ``meta`` is written last, so a table whose creation was stopped doesn't exist.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -34,7 +36,9 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
     return True
 
@@ -50,6 +54,7 @@ class KeyedTable:
         self.keys = list(meta["keys"])
         self.buckets = int(meta["buckets"])
         self.bucket_keys = list(meta["bucket_keys"])
+        self.data = f"{self.root}/{meta['data']}"
 
     # -- creation and reading ----------------------------------------------------------------
     @staticmethod
@@ -68,19 +73,20 @@ class KeyedTable:
         """
         root = root.rstrip("/")
         bucket_keys = bucket_keys or keys
+        data = f"data-{uuid.uuid4().hex}"
         meta = spark.createDataFrame(
-            [(schema.json(), keys, buckets, bucket_keys)],
-            "schema string, keys array<string>, buckets int, bucket_keys array<string>",
+            [(schema.json(), keys, buckets, bucket_keys, data)],
+            "schema string, keys array<string>, buckets int, bucket_keys array<string>, data string",
         )
-        meta.coalesce(1).write.mode("errorifexists").parquet(f"{root}/meta")
         rows = initial if initial is not None else spark.createDataFrame([], schema)
         (
             rows.select(*schema.fieldNames(), bucket_of(bucket_keys, buckets).alias("bucket"))
             .repartition("bucket")
             .write.mode("errorifexists")
             .partitionBy("bucket")
-            .parquet(f"{root}/data")
+            .parquet(f"{root}/{data}")
         )
+        meta.coalesce(1).write.mode("errorifexists").parquet(f"{root}/meta")
         return KeyedTable(spark, root)
 
     @staticmethod
@@ -96,7 +102,7 @@ class KeyedTable:
 
     def _data(self) -> DataFrame:
         bucketed = T.StructType(list(self.schema.fields) + [T.StructField("bucket", T.IntegerType())])
-        return self.spark.read.schema(bucketed).parquet(f"{self.root}/data")
+        return self.spark.read.schema(bucketed).parquet(self.data)
 
     def read(self) -> DataFrame:
         """All rows, in the table's columns."""
@@ -145,9 +151,12 @@ class KeyedTable:
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("bucket")
-                .parquet(f"{self.root}/data")
+                .parquet(self.data)
             )
         self._mark(batch_id, "committed")
+        if state is None:  # the rebuilt buckets were staged by this call
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(staging)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
         return True
 
 

@@ -14,10 +14,6 @@ from lectern.session import work_dir
 from lectern.sources.keyed_table import KeyedTable, replace_by_key
 from lectern.streaming.sources import merge_batch, run_available, table_stream
 
-# Rows may arrive this long after later rows and still count in their own day. The state kept
-# for it is one row per day, so a generous bound costs little.
-LATENESS = "60 days"
-
 
 def _start(stream_writer, checkpoint: str):
     return stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -51,20 +47,18 @@ def streaming_review_counts(spark: SparkSession, folder: str, out: str | None =
 
 
 def streaming_reviews_per_day(
-    spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None, lateness: str = LATENESS
+    spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Daily rating counts by UTC day of rated_at from a ratings stream with late rows.
 
-    Day windows are aggregated with a watermark of ``lateness`` (60 days by default): a row that
-    far behind the latest time seen still lands in its own day's state, and older days' state
-    is dropped.
+    A row counts in its own day however late it arrives. The state is one row per day, so keeping
+    all of it costs little and no watermark is needed.
     Rows without a time are counted by a second, global aggregation into ``out/no_time``.
     """
     out = out or work_dir(spark, "stream_reviews_per_day")
     ratings = table_stream(spark, folder, "ratings", max_files_per_trigger)
     days = (
-        ratings.withWatermark("rated_at", lateness)
-        .groupBy(F.window("rated_at", "1 day"))
+        ratings.groupBy(F.window("rated_at", "1 day"))
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.count(F.when(explicit(F.col("rating")), 1)).alias("n_explicit"))
         .select(utc_day(F.col("window.start")).alias("day"), "n_ratings", "n_explicit")
     )
