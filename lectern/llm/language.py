@@ -97,7 +97,7 @@ def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), spread(id_col).alias("at"))
     sizes = labelled.groupBy("lang").count().select(F.col("lang"), (F.lit(float(most)) / F.col("count")).alias("share"))
-    sample = labelled.join(sizes, "lang").where("at < share").select("lang", "text")
+    sample = labelled.join(F.broadcast(sizes), "lang").where("at < share").select("lang", "text")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, sums = Letters(), {}

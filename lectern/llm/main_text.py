@@ -176,8 +176,8 @@ def learn_costs(pages: DataFrame, id_col: str = "page_id", html_col: str = "html
 
     # Few forms differ once rounded, so that counts of them reach the driver.
     rows = sample.mapInArrow(examples, "form array<double>").groupBy("form").count().orderBy("form").collect()
-    table = np.array([r["form"] for r in rows]).reshape(len(rows), -1)
-    if not len(rows) or len(set(table[:, 0])) < 2:
+    table = np.array([r["form"] for r in rows])
+    if len({r["form"][0] for r in rows}) < 2:
         return [0.0] * len(form_of(Block("", 0, ()), "x"))
     truth, forms, counts = table[:, 0] > 0, table[:, 1:], np.array([r["count"] for r in rows], float)
     counts[truth] /= counts[truth].sum()

@@ -22,7 +22,7 @@ from lectern.llm.common import ship, spread
 
 ship(__name__)
 
-TRAINING_DOCS = 3_000
+TRAINING_DOCS = 1_500
 CHAIN = 32
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (3, 4, 5, 6, 7)
@@ -96,12 +96,13 @@ def learn_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     finds nothing toxic.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
-    labelled = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col), F.col(text_col).alias("text")).join(known, id_col)
     share = {r["label"]: most / r["count"] for r in known.groupBy("label").count().collect()}
     if len(share) < 2:
         return Tagger({}, -10.0, np.zeros((2, 2)))
-    picked = F.when(F.col("label") == 1, F.lit(share[1])).otherwise(F.lit(share[0]))
-    sample = labelled.where(spread(id_col) < picked).select("label", F.lower("text").alias("text")).distinct().orderBy("text").collect()
+    # About 2 * most labels are picked first, so that only their documents move.
+    picked = known.where(spread(id_col) < F.when(F.col("label") == 1, F.lit(share[1])).otherwise(F.lit(share[0])))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col), F.lower(text_col).alias("text"))
+    sample = texts.join(F.broadcast(picked), id_col).select("label", "text").distinct().orderBy("text").collect()
     texts = {label: _unlike([WORD.findall(r["text"]) for r in sample if r["label"] == label]) for label in (0, 1)}
     return _train(texts[1], texts[0])
 
