@@ -36,7 +36,7 @@ BLOCKS = frozenset(
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose text is never shown as running text.
-HIDDEN = frozenset("head script style noscript template title svg math canvas iframe object audio video select option textarea button".split())
+HIDDEN = frozenset("script style noscript template title svg math canvas iframe object audio video select option textarea button".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the second group ends where one of the first begins.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -56,7 +56,7 @@ NAME = re.compile(r"[a-z]+")
 class Block:
     """Text between two block boundaries, with what is known about its place."""
 
-    __slots__ = ("depth", "linked", "parts", "path", "role", "tag")
+    __slots__ = ("linked", "parts", "path", "role", "tag")
 
     def __init__(self, tag: str, role: int, path: tuple[int, ...]):
         self.parts, self.linked, self.tag, self.role, self.path = [], 0, tag, role, path
@@ -73,13 +73,13 @@ class Blocks(HTMLParser):
         self.open: list[tuple[str, int, int]] = []  # tag, role, number
         self.blocks: list[Block] = []
         self.now: Block | None = None
-        self.hidden: list[str] = []
-        self.links = self.count = 0
+        self.hidden = ""  # the outermost open element that hides its text
+        self.inside = self.links = self.count = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden or tag in HIDDEN:
-            if tag in HIDDEN and tag != "title" or self.hidden[:1] == [tag]:
-                self._hide(tag)
+            self.hidden = self.hidden or tag
+            self.inside += tag == self.hidden
             return
         if tag in BLOCKS:
             self.now = None
@@ -97,17 +97,14 @@ class Blocks(HTMLParser):
         elif tag == "br":
             self.handle_data(" ")
 
-    def _hide(self, tag: str) -> None:
-        self.hidden.append(tag)
-
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in EMPTY or tag not in HIDDEN:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag) :]
+            self.inside -= tag == self.hidden
+            self.hidden = self.hidden if self.inside else ""
             return
         if tag == "a":
             self.links = 0
