@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,17 @@ def isbn_valid(isbn) -> Column:
         .when(form == "isbn13", (thirteen % 10) == 0)
         .otherwise(F.lit(False))
     )
+
+
+def plain_isbn(isbn) -> Column:
+    """The identifier without hyphens, white space and letter case; a valid ISBN-10 as the ISBN-13 of its book.
+
+    The ISBN-13 is 978, the first nine digits and a check digit that makes the sum weighted
+    1, 3, 1, 3, ... divisible by 10; the prefix adds 38 to that sum.
+    """
+    isbn = F.col(isbn) if isinstance(isbn, str) else isbn
+    text = F.translate(F.regexp_replace(isbn, r"[-\s]", ""), ascii_lowercase, ascii_uppercase)
+    weighted = sum((F.lit(3 if i % 2 == 1 else 1) * F.substring(text, i, 1).try_cast("int") for i in range(1, 10)), F.lit(38))
+    check = F.pmod(-weighted, F.lit(10)).cast("string")
+    ten = (isbn_form(text) == "isbn10") & isbn_valid(text)
+    return F.when(ten, F.concat(F.lit("978"), F.substring(text, 1, 9), check)).otherwise(text)

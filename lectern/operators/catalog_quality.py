@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.isbn import isbn_form, isbn_valid
+from lectern.functions.isbn import isbn_form, isbn_valid, plain_isbn
 from lectern.functions.text import nfc, spelling_key
 from lectern.operators.reviews import known_age, ratings_of_known_books
 
@@ -253,6 +253,31 @@ def isbn_check_digits(books: DataFrame) -> DataFrame:
     return books.select("isbn", isbn_form("isbn").alias("form"), isbn_valid("isbn").alias("valid"))
 
 
+def repair_rating_isbns(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """Every rating with the book that its identifier means (book_isbn) and how it was found (match).
+
+    'exact': a book has this very text. 'repaired': one book has the same plain form (see
+    :func:`lectern.functions.isbn.plain_isbn`). 'ambiguous': several have. 'unknown': none has. Each
+    distinct identifier is looked up once, so a much-rated book costs no more than another.
+    """
+    exact = books.select("isbn", F.lit(True).alias("_exact"))
+    alike = books.groupBy(plain_isbn("isbn").alias("_plain")).agg(F.count(F.lit(1)).alias("_n"), F.min("isbn").alias("_book"))
+    found = (
+        ratings.select("isbn")
+        .distinct()
+        .join(exact, "isbn", "left")
+        .withColumn("_plain", plain_isbn("isbn"))
+        .join(alike, "_plain", "left")
+        .select(
+            "isbn",
+            F.when(F.col("_exact"), F.col("isbn")).when(F.col("_n") == 1, F.col("_book")).alias("book_isbn"),
+            F.when(F.col("_exact"), "exact").when(F.col("_n") == 1, "repaired").when(F.col("_n") > 1, "ambiguous").otherwise("unknown").alias("match"),
+        )
+    )
+    columns = ["user_id", "isbn", "rating", "rated_at"]
+    return ratings.select(*columns).join(found, "isbn", "left").select(*columns, "book_isbn", F.coalesce("match", F.lit("unknown")).alias("match"))
+
+
 def isbn_case_twins(books: DataFrame) -> DataFrame:
     """Identifiers that collide once upper-cased: the shared value, how many, and the originals."""
     return (

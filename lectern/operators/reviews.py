@@ -171,18 +171,48 @@ def known_age_sums_per_book(ratings: DataFrame, readers: DataFrame) -> DataFrame
     )
 
 
+def reviews_with_year(books: DataFrame, readers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per review with its book's isbn and year, straight from the flat tables."""
+    return join_ratings_users(ratings, readers).join(books.select("isbn", "year"), "isbn", "inner").select("isbn", "year", *REVIEW_FIELDS)
+
+
+def known_ages_per_book(books: DataFrame, readers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per book with a reviewer of known age, the sorted list of these ages; nothing else is gathered."""
+    aged = readers.filter(known_age(F.col("age"))).select("user_id", "age")
+    reviews = ratings_of_known_books(ratings.select("user_id", "isbn"), books).join(aged, "user_id", "inner")
+    return reviews.groupBy("isbn").agg(F.sort_array(F.collect_list("age")).alias("ages"))
+
+
+def mean_known_age_per_book(books: DataFrame, readers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per book with a reviewer of known age: author, n_known and the floor of the mean known age."""
+    return known_age_sums_per_book(ratings, readers).join(books.select("isbn", "author"), "isbn", "inner").select(
+        "isbn", "author", "n_known", floor_div(F.col("age_sum"), F.col("n_known")).alias("mean_age")
+    )
+
+
+def review_shape(books: DataFrame, readers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The row of :func:`catalog_shape` counted on the flat tables, one partial count per isbn and task."""
+    per_book = (
+        join_ratings_users(ratings, readers)
+        .groupBy("isbn")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(known_age(F.col("age"))).alias("n_known"))
+    )
+    return books.select("isbn").join(per_book, "isbn", "left").agg(
+        F.count(F.lit(1)).alias("n_books"),
+        F.count_if(F.col("n").isNull()).alias("n_unrated"),
+        F.coalesce(F.sum("n"), F.lit(0).cast("bigint")).alias("n_reviews"),
+        F.count_if(F.col("n_known") == 0).alias("n_only_unknown_ages"),
+    )
+
+
 def top_books_by_reviewer_age(books: DataFrame, readers: DataFrame, ratings: DataFrame, k: int = 100) -> DataFrame:
     """The k books whose reviewers of known age have the highest truncated mean age.
 
     Order: mean_age descending, then isbn ascending. The limit is planned as a per-task top-k
     followed by a single merge of k rows per task.
     """
-    ranked = known_age_sums_per_book(ratings, readers).join(books.select("isbn", "author"), "isbn", "inner")
-    return (
-        ranked.select("isbn", "author", floor_div(F.col("age_sum"), F.col("n_known")).alias("mean_age"))
-        .orderBy(F.desc("mean_age"), F.asc("isbn"))
-        .limit(k)
-    )
+    ranked = mean_known_age_per_book(books, readers, ratings).drop("n_known")
+    return ranked.orderBy(F.desc("mean_age"), F.asc("isbn")).limit(k)
 
 
 def top_catalog_books_by_reviewer_age(catalog: DataFrame, k: int = 100) -> DataFrame:

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog++ distinct estimate of ``value`` per ``key``.
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, precision: int = 14) -> DataFrame:
+    """Exact row count and HyperLogLog distinct estimate of ``value`` per ``key``.
 
-    The sketch is a fixed-size, mergeable buffer per key, so a hot key costs no more memory than
-    any other. With ``rsd=0.01`` the estimate is typically within 1%; small sets are counted
-    almost exactly.
+    A sketch starts as a short list and grows to at most about 2^``precision`` half-bytes, so rare keys stay
+    small and a hot key is bounded. At precision 14 the estimate is typically within 1%; small sets
+    are counted almost exactly.
     """
     return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(value, rsd).alias("approx_distinct")
+        F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)).alias("approx_distinct")
     )
 
 

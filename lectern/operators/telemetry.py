@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.stats import stddev_pop
@@ -173,3 +173,38 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float], acc
     qs = df.agg(F.percentile_approx(column, list(probabilities), accuracy).alias("_q"))
     rows = [F.struct(F.lit(float(p)).alias("p"), F.col("_q")[i].alias("value")) for i, p in enumerate(probabilities)]
     return qs.select(F.inline(F.array(*rows)))
+
+
+def categorical_effects(telemetry: DataFrame, settings: list[str], target: str = TARGET) -> DataFrame:
+    """How much of the variation of ``target`` lies between the values of each setting (0 to 1).
+
+    Rows with both present count. One aggregate per (setting, value) sees all rows; the sums between and
+    within values come from these few groups. The effect is NULL without rows or without variation.
+    Columns: setting, n, n_values, effect.
+    """
+    pairs = F.array(*[F.struct(F.lit(s).alias("setting"), F.col(s).cast("string").alias("value")) for s in settings])
+    groups = (
+        telemetry.filter(F.col(target).isNotNull())
+        .select(F.col(target).alias("y"), F.inline(pairs))
+        .filter(F.col("value").isNotNull())
+        .groupBy("setting", "value")
+        .agg(F.count("y").alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("spread"), F.min("y").alias("low"), F.max("y").alias("high"))
+    )
+    setting = Window.partitionBy("setting")
+    overall = F.sum(F.col("n") * F.col("mean")).over(setting) / F.sum("n").over(setting)
+    between = F.sum(F.col("n") * F.pow(F.col("mean") - F.col("overall"), 2))
+    within = F.sum(F.col("n") * F.col("spread"))
+    effects = (
+        groups.withColumn("overall", overall)
+        .groupBy("setting")
+        .agg(
+            F.sum("n").alias("n"),
+            F.count(F.lit(1)).alias("n_values"),
+            F.when(F.min("low") < F.max("high"), between / (between + within)).alias("effect"),
+        )
+    )
+    names = telemetry.sparkSession.createDataFrame([(s,) for s in settings], "setting string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(effects, "setting", "left").select(
+        "setting", F.coalesce("n", zero).alias("n"), F.coalesce("n_values", zero).alias("n_values"), "effect"
+    )

@@ -9,6 +9,7 @@ re-merging a committed batch changes nothing, and a merge interrupted at any ste
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,3 +75,39 @@ def catalog_upsert_ratings(spark: SparkSession, folder: str, root: str | None =
         create_catalog_table(rv.build_catalog(books, readers, first), root)
     merge_ratings(spark, root, books, readers, second, "ratings-from-2004")
     return read_catalog(spark, root)
+
+
+def _replace_reviews(current: DataFrame, kept: DataFrame) -> DataFrame:
+    return current.join(kept.select("isbn", F.col("ratings").alias("_kept")), "isbn", "left").select(
+        *CATALOG_COLUMNS[:-1], F.coalesce("_kept", "ratings").alias("ratings"), "bucket"
+    )
+
+
+def erase_readers(spark: SparkSession, root: str, erased: DataFrame) -> None:
+    """Remove all reviews by the readers in ``erased`` (user_id) from the stored catalog at ``root``.
+
+    Only buckets with such a review are rewritten, and their old files are deleted. Books stay, with an
+    empty list if no review is left. Unknown readers, and readers erased before, change nothing.
+    """
+    table = KeyedTable(spark, root)
+    reviews = rv.explode_ratings(table.read(), "isbn")
+    ids = erased.select("user_id").distinct()
+    touched = reviews.join(ids, "user_id", "left_semi").select("isbn").distinct()
+    left = reviews.join(touched, "isbn", "left_semi").join(ids, "user_id", "left_anti")
+    kept = left.groupBy("isbn").agg(F.sort_array(F.collect_list(rv.review_struct())).alias("ratings"))
+    empty = F.array().cast(T.ArrayType(REVIEW, False))
+    updates = touched.join(kept, "isbn", "left").select("isbn", F.coalesce("ratings", empty).alias("ratings"))
+    table.merge(updates, f"erase-{uuid.uuid4().hex}", _replace_reviews)
+
+
+CATALOG_WITHOUT_CHILDREN_SQL = review_tables.CATALOG_SQL.replace(
+    "JOIN readers u", "JOIN (SELECT * FROM readers WHERE age IS NULL OR age NOT BETWEEN 0 AND 12) u"
+)
+
+
+def catalog_without_children(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the catalog, then erase the readers aged 0 to 12 and all their reviews from it in place."""
+    root = root or work_dir(spark, "catalog_erasure")
+    create_catalog_table(review_tables.catalog(spark, folder), root)
+    erase_readers(spark, root, review_tables.readers(spark, folder).filter(F.col("age").between(0, 12)))
+    return read_catalog(spark, root)

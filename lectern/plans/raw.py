@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern.sources import delimited as dl
 from lectern.session import read_table, work_dir
@@ -33,15 +34,29 @@ def parse_delimited_fields(spark: SparkSession, folder: str) -> DataFrame:
     return dl.parse_delimited_fields(raw_lines(spark, folder))
 
 
+def store_scan(lines: DataFrame, source: str, parsed: str, quarantine: str) -> DataFrame:
+    """Parse the header-free ``lines`` of ``source`` once and return its valid rows.
+
+    All parsed lines are stored at ``parsed`` with the reason why a line is invalid, and the invalid ones
+    apart at ``quarantine``.
+    """
+    write_table(dl.parse_source(lines, source), parsed)
+    stored = lines.sparkSession.read.parquet(parsed)
+    invalid = stored.filter(F.col("reason").isNotNull())
+    write_table(invalid.select("line_id", F.lit(source).alias("source"), "line", "reason"), quarantine)
+    return stored.filter(F.col("reason").isNull()).drop("line", "reason")
+
+
 def _scan_job(spark: SparkSession, folder: str, source: str, table: str, out: str | None) -> DataFrame:
     """Parse one source: typed rows to ``out/<table>``, invalid lines to ``out/quarantine``.
 
     Returns the stored typed table.
     """
     out = out or work_dir(spark, f"scan_{table}")
-    lines = raw_lines(spark, folder)
-    write_table(dl.quarantine(lines, source), f"{out}/quarantine")
-    write_table(dl.scan_source(lines, source), f"{out}/{table}")
+    lines = raw_lines(spark, folder).filter(F.col("source") == source)
+    if source in dl.CSV_SOURCES:
+        lines = dl.drop_header_rows(lines)
+    write_table(store_scan(lines, source, f"{out}/parsed", f"{out}/quarantine"), f"{out}/{table}")
     return spark.read.parquet(f"{out}/{table}")
 
 

@@ -121,7 +121,7 @@ FROM ratings r JOIN readers u ON r.user_id = u.user_id JOIN books b ON r.isbn =
 
 def explode_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog flattened back to one row per review."""
-    return rv.explode_catalog(catalog(spark, folder))
+    return rv.reviews_with_year(*_three(spark, folder))
 
 
 REVIEWER_AGES_PER_BOOK_SQL = """
@@ -134,7 +134,7 @@ GROUP BY r.isbn
 
 def reviewer_ages_per_book(spark: SparkSession, folder: str) -> DataFrame:
     """From the catalog, each book's sorted list of known reviewer ages."""
-    return rv.reviewer_ages_per_book(catalog(spark, folder))
+    return rv.known_ages_per_book(*_three(spark, folder))
 
 
 MEAN_REVIEWER_AGE_PER_BOOK_SQL = """
@@ -148,7 +148,7 @@ GROUP BY b.isbn, b.author
 
 def mean_reviewer_age_per_book(spark: SparkSession, folder: str) -> DataFrame:
     """From the catalog, the truncated mean known reviewer age of every reviewed book."""
-    return rv.mean_reviewer_age_per_book(catalog(spark, folder))
+    return rv.mean_known_age_per_book(*_three(spark, folder))
 
 
 REVIEWS_PER_PUBLICATION_YEAR_SQL = """
@@ -350,6 +350,33 @@ def isbn_check_digits(spark: SparkSession, folder: str) -> DataFrame:
     return cq.isbn_check_digits(books(spark, folder))
 
 
+REPAIR_RATING_ISBNS_SQL = r"""
+WITH t AS (
+  SELECT isbn, upper(regexp_replace(isbn, '[-\s]', '', 'g')) AS p
+  FROM (SELECT isbn FROM books UNION SELECT isbn FROM ratings)),
+f AS (
+  SELECT isbn,
+         CASE WHEN regexp_full_match(p, '[0-9]{9}[0-9X]')
+               AND list_sum([(11 - i) * CASE WHEN p[i] = 'X' THEN 10 ELSE TRY_CAST(p[i] AS INT) END FOR i IN range(1, 11)]) % 11 = 0
+              THEN '978' || p[1:9] || CAST((10 - (38 + list_sum(
+                   [CASE WHEN i % 2 = 1 THEN 3 ELSE 1 END * TRY_CAST(p[i] AS INT) FOR i IN range(1, 10)])) % 10) % 10 AS INT)
+              ELSE p END AS plain
+  FROM t),
+b AS (SELECT plain, count(*) AS n, min(isbn) AS book FROM books JOIN f USING (isbn) GROUP BY plain)
+SELECT r.user_id, r.isbn, r.rating, r.rated_at,
+       CASE WHEN k.isbn IS NOT NULL THEN r.isbn WHEN b.n = 1 THEN b.book END AS book_isbn,
+       CASE WHEN k.isbn IS NOT NULL THEN 'exact' WHEN b.n = 1 THEN 'repaired' WHEN b.n > 1 THEN 'ambiguous' ELSE 'unknown' END AS match
+FROM ratings r JOIN f ON r.isbn = f.isbn LEFT JOIN b ON b.plain = f.plain LEFT JOIN books k ON k.isbn = r.isbn
+"""
+
+
+def repair_rating_isbns(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ratings with the book that their identifier means, stored as a table at ``out``."""
+    out = out or work_dir(spark, "repaired_ratings")
+    write_table(cq.repair_rating_isbns(ratings(spark, folder), books(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
 ISBN_CASE_TWINS_SQL = """
 SELECT upper(isbn) AS isbn_upper, count(*) AS n, list(isbn ORDER BY isbn) AS isbns
 FROM books GROUP BY upper(isbn) HAVING count(*) >= 2
@@ -437,7 +464,7 @@ FROM per_book
 def catalog_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Shape of the catalog in one row: books, unrated books, reviews, and books whose reviewers
     all have an unknown age (these drop out of the age rankings)."""
-    return rv.catalog_shape(catalog(spark, folder))
+    return rv.review_shape(*_three(spark, folder))
 
 
 READER_ACTIVITY_SQL = """

@@ -248,6 +248,22 @@ def energy_rollup_by_network_and_health(spark: SparkSession, folder: str) -> Dat
 
 _VALUES = [c for c in TELEMETRY_COLUMNS if c != "line_no"]
 
+SETTINGS = ["battery_health", "mobile_data_activity", "mobile_data_status", "mobile_network_type", "network_type", "roaming_enabled"]
+
+CATEGORICAL_SETTING_EFFECTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS setting, count(*) AS n, count(DISTINCT {s}) AS n_values,
+       CASE WHEN min(energy_rate) < max(energy_rate) THEN 1 - sum((energy_rate - group_mean) ** 2) / sum((energy_rate - mean) ** 2) END AS effect
+FROM (SELECT {s}, energy_rate, avg(energy_rate) OVER (PARTITION BY {s}) AS group_mean, avg(energy_rate) OVER () AS mean
+      FROM telemetry WHERE {s} IS NOT NULL AND energy_rate IS NOT NULL)"""
+    for s in SETTINGS
+)
+
+
+def categorical_setting_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the variation in energy rate that each categorical setting explains."""
+    return tm.categorical_effects(telemetry(spark, folder), SETTINGS)
+
+
 TELEMETRY_REPEATED_LINES_SQL = (
     "SELECT min(line_no) AS first_line_no, count(*) AS n_lines, energy_rate FROM telemetry "
     f"GROUP BY {', '.join(_VALUES)} HAVING count(*) >= 2"
@@ -313,10 +329,7 @@ def zip_by_position(spark: SparkSession, folder: str) -> DataFrame:
             lengths["len_cpu_usage"],
             min(lengths["len_energy_rate"], lengths["len_cpu_usage"]),
         )
-    t = telemetry(spark, folder)
-    a = t.filter(F.col(TARGET).isNotNull())
-    b = t.filter(F.col("cpu_usage").isNotNull())
-    return ordering.zip_by_position(a, b, "line_no", TARGET, "cpu_usage")
+    return ordering.zip_by_position(telemetry(spark, folder), "line_no", TARGET, "cpu_usage")
 
 
 def zip_lengths(spark: SparkSession, folder: str) -> DataFrame:

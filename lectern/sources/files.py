@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 from lectern.sources.delimited import BOOKS, RATINGS, TELEMETRY, USERS, parse_source
 
 
-def read_raw_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
-    """Lines of the text file(s) at ``path`` as ``(line_id, source, line)`` with a header per file.
+ENCODINGS = ["UTF-8", "ISO-8859-1", "US-ASCII"]
 
-    Files are read as UTF-8. ``line_id`` increases with the position of a line in its file. Each file's first line is its
-    header; for review sources every line equal to its own file's header is dropped here, so
-    several files with headers can be read together.
+
+def read_raw_lines(spark: SparkSession, path: str, source: str, encoding: str = "UTF-8") -> DataFrame:
+    """Lines of the text file(s) at ``path`` as ``(line_id, source, line)`` without headers.
+
+    ``encoding`` is one of :data:`ENCODINGS`, in which a line break is a single byte. ``line_id``
+    increases with the position of a line in its file. In review sources, every line equal to the first line of its own file is dropped,
+    so several files with headers can be read together.
     """
+    if encoding.upper() not in ENCODINGS:
+        raise ValueError(f"encoding must be one of {', '.join(ENCODINGS)}, not {encoding}")
+    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding.upper())
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("_file"),
-        F.col("value").alias("line"),
+        text.alias("line"),
     )
     if source == TELEMETRY:
         return lines.select("line_id", F.lit(source).alias("source"), "line")
     first_ids = lines.groupBy("_file").agg(F.min("line_id").alias("line_id"))
-    headers = lines.join(F.broadcast(first_ids), ["_file", "line_id"], "inner").select("_file", F.col("line").alias("_header"))
+    headers = lines.join(first_ids, ["_file", "line_id"], "inner").select("_file", F.col("line").alias("_header"))
     return (
         lines.join(headers, "_file", "inner")
         .filter(F.col("line") != F.col("_header"))
@@ -35,30 +41,30 @@ def read_raw_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
     )
 
 
-def _scan_file(spark: SparkSession, path: str, source: str) -> DataFrame:
-    raw = read_raw_lines(spark, path, source)
+def _scan_file(spark: SparkSession, path: str, source: str, encoding: str) -> DataFrame:
+    raw = read_raw_lines(spark, path, source, encoding)
     # Headers are already gone per file; the first remaining line is data, so skip the source-level test.
     return parse_source(raw, source).filter(F.col("reason").isNull()).drop("line", "reason")
 
 
-def read_users(spark: SparkSession, path: str) -> DataFrame:
+def read_users(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Typed readers (line_id, user_id, location, age) from users file(s)."""
-    return _scan_file(spark, path, USERS)
+    return _scan_file(spark, path, USERS, encoding)
 
 
-def read_books(spark: SparkSession, path: str) -> DataFrame:
+def read_books(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Typed books (line_id, isbn, title, author, year, publisher) from books file(s); extra fields ignored."""
-    return _scan_file(spark, path, BOOKS)
+    return _scan_file(spark, path, BOOKS, encoding)
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Typed ratings (line_id, user_id, isbn, rating) from ratings file(s)."""
-    return _scan_file(spark, path, RATINGS)
+    return _scan_file(spark, path, RATINGS, encoding)
 
 
-def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
+def read_telemetry(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Typed telemetry lines (line_id and the 14 fields) from headerless log file(s)."""
-    return _scan_file(spark, path, TELEMETRY)
+    return _scan_file(spark, path, TELEMETRY, encoding)
 
 
 __all__ = ["read_raw_lines", "read_users", "read_books", "read_ratings", "read_telemetry"]

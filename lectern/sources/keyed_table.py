@@ -134,13 +134,14 @@ class KeyedTable:
             return False
         staging = f"{self.root}/staging/{batch_id}"
         if state is None:
-            upd = updates.withColumn("bucket", bucket_of(self.bucket_keys, self.buckets))
+            upd = updates.withColumn("bucket", bucket_of(self.bucket_keys, self.buckets)).persist()
             # At most ``buckets`` small integers reach the driver; they let the read prune partitions.
             touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
             if touched:
                 current = self._data().filter(F.col("bucket").isin(touched))
                 rebuilt = combine(current, upd).select(*self.schema.fieldNames(), "bucket")
                 rebuilt.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+            upd.unpersist()
             self._mark(batch_id, "prepared")
         if _exists(self.spark, staging):
             bucketed = T.StructType(list(self.schema.fields) + [T.StructField("bucket", T.IntegerType())])

@@ -17,11 +17,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 def write_ordered_lines(df: DataFrame, line: str | Column, order_by: list[str], path: str, mode: str = "errorifexists") -> None:
     """Write a small report as one text output, one line per row, in ``order_by`` order.
 
-    Reports hold a handful of lines, so a single output file is cheap; the sort is range
-    partitioned and the final ``coalesce(1)`` concatenates the sorted ranges in order.
+    Reports hold a handful of lines, so one task sorts and writes them.
     """
     text = F.col(line) if isinstance(line, str) else line
-    df.orderBy(*order_by).select(text.alias("value")).coalesce(1).write.mode(mode).text(path)
+    lines = df.select(text.alias("value"), F.struct(*order_by).alias("_order"))
+    lines.repartition(1).sortWithinPartitions("_order").select("value").write.mode(mode).text(path)
 
 
 def write_text_by_key(df: DataFrame, key: str, line: str, path: str, mode: str = "errorifexists") -> None:

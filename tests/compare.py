@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ["readers", "books", "ratings", "telemetry", "raw_lines", "students"]
+TABLES = ["readers", "books", "ratings", "telemetry", "raw_lines", "students", "club_ratings"]
 
 
 def duck_connection(folder: str):

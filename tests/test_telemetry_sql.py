@@ -23,6 +23,7 @@ CASES = [
     ("top_energy_lines", plans.top_energy_lines, plans.TOP_ENERGY_LINES_SQL, True),
     ("head_rows", plans.head_rows, plans.HEAD_ROWS_SQL, True),
     ("with_row_index", plans.with_row_index, plans.WITH_ROW_INDEX_SQL, False),
+    ("categorical_setting_effects", plans.categorical_setting_effects, plans.CATEGORICAL_SETTING_EFFECTS_SQL, False),
     ("zip_by_position", plans.zip_by_position, plans.ZIP_BY_POSITION_SQL, False),
 ]
 
