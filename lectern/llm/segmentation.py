@@ -39,7 +39,9 @@ SPACE = "▁"
 #: A unit is a space with what follows it. Longer runs without spaces are cut after this many characters.
 LONGEST_UNIT = 48
 CUT = re.compile(rf" [^ ]{{0,{LONGEST_UNIT - 1}}}|[^ ]{{1,{LONGEST_UNIT}}}")
-CACHED_OPTIONS = 10_000_000
+CACHED_OPTIONS = 4_000_000
+#: Lattices are built for so many units at once that each table has about this many cells.
+BUILT_CELLS = 500_000
 #: Branches this much less likely (as a log) than where a way begins are never the next best.
 FAINT = 60.0
 GROUP_CHARS = 1_000_000
@@ -83,8 +85,9 @@ class Lattices:
         new = sorted({u for u in units if u not in self.units}, key=len)
         for size, group in itertools.groupby(new, key=len):
             group = list(group)
-            for at in range(0, len(group), 4_096):
-                some = group[at : at + 4_096]
+            together = max(1, BUILT_CELLS // (size * min(size, max(self.pieces, default=1))))
+            for at in range(0, len(group), together):
+                some = group[at : at + together]
                 self.units.update(zip(some, range(self.states, self.states + size * len(some), size)))
                 first, *columns = self._build(_codes(some), self.states, self.options)
                 self._append("first", self.states, first)
@@ -96,7 +99,7 @@ class Lattices:
     def _append(self, name: str, used: int, values: np.ndarray) -> None:
         table = getattr(self, name)
         if used + len(values) > len(table):
-            table = np.concatenate([table[:used], np.empty(max(used, len(values)) * 2, table.dtype)])
+            table = np.concatenate([table[:used], np.empty(max(used // 2, len(values)), table.dtype)])
             setattr(self, name, table)
         table[used : used + len(values)] = values
 
