@@ -96,7 +96,7 @@ class WordEncoder:
         parts = {w: m.groups() for w in words if (m := LETTERS_THEN_MARKS.fullmatch(w.decode("utf-8", "replace"))) and m[1].isalpha()}
         self._learn_letters([x for x in dict.fromkeys(letters for letters, _ in parts.values()) if x.encode() not in self.known])
         marks = {m.encode() for _, m in parts.values() if m}
-        self._learn_whole([w for w in [*sorted(marks), *words] if w not in self.known and w not in parts])
+        self._learn_whole([w for w in dict.fromkeys([*sorted(marks), *words]) if w not in self.known and w not in parts])
         both = [w for w in parts if w not in self.known]
         ids, sizes = self._joined([x.encode() for w in both for x in parts[w]])
         self._add(both, ids, sizes.reshape(-1, 2).sum(axis=1))
