@@ -90,6 +90,15 @@ class WordEncoder:
         self.known: dict[bytes, int] = {b"": 0}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(2, np.int64)
+        self.again = np.zeros(0, bool)  # words that a later batch used again
+
+    def tidy(self) -> None:
+        """Forget words that didn't come again; of the others, keep half a cache at most, those learned first."""
+        again = self.again.tolist()
+        often = [w for w, i in self.known.items() if i and again[i]][: CACHED_WORDS // 2]
+        ids, sizes = self._joined(often)
+        self.forget()
+        self._add(often, ids, sizes)
 
     def learn(self, words: list[bytes]) -> None:
         """Remember new words. Those of letters only are encoded many at a time; punctuation after them is added."""
@@ -119,15 +128,18 @@ class WordEncoder:
         used, count = self.starts[len(self.known)], len(self.known)
         self.ids = _grown(self.ids, used + len(ids))
         self.starts = _grown(self.starts, count + len(words) + 1)
+        self.again = _grown(self.again, count + len(words))
         self.ids[used : used + len(ids)] = ids
         self.starts[count + 1 : count + len(words) + 1] = used + np.cumsum(sizes)
         self.known.update(zip(words, range(count, count + len(words))))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.known) > CACHED_WORDS:
-            self.forget()
+            self.tidy()
         split = [[] if b"<|" in t else t.lower().split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
+        distinct = set().union(*split)
+        new = distinct - self.known.keys()
+        self.again[[self.known[w] for w in distinct - new]] = True
         if new:
             self.learn(sorted(new))
         return [self._whole(t) if b"<|" in t else self._joined(words)[0] for t, words in zip(texts, split)]
