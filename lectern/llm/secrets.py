@@ -3,8 +3,8 @@
 The patterns find assignments (``password = ...``), access keys and long hexadecimal strings. Their
 values are labelled examples for grammar inference: the strings of a kind form a prefix tree whose states
 are merged where their continuations don't differ significantly, which leaves a small probabilistic
-automaton per kind. Every other long token with a digit in it is then scored by how likely the automata
-make it, next to an automaton of ordinary tokens, and those that fit a credential format are reported too.
+automaton per kind. Every other long token is then scored by how likely the automata make it, next to an
+automaton of ordinary tokens, and those that fit a credential format are reported too.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ KEYWORDS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
-DIGIT = re.compile(r"[0-9]")
 LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 
 TRAINING_DOCS, TRAINING_STRINGS, LONGEST_EXAMPLE = 20_000, 400, 100
@@ -51,9 +50,8 @@ def patterns(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def others(text: str, taken: list[tuple[int, int, int, str]]) -> list[re.Match]:
-    """Long tokens with a digit that no pattern touches."""
-    tokens = [m for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
-    return [m for m in tokens if not any(a < m.end() and m.start() < b for a, _, b, _ in taken)]
+    """Long tokens that no pattern touches."""
+    return [m for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b, _ in taken)]
 
 
 class Automaton:
