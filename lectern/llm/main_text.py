@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -51,6 +51,8 @@ BOILERPLATE_NAMES = frozenset(
     "recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 NAME = re.compile(r"[a-z]+")
+#: Parts of class names that tell what an element holds, not what it is: ``has-sidebar``, ``content-sidebar-wrap``.
+LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|without|no)[-_].*|.*(?:layout[-_]|[-_]layout|content[-_]+sidebar).*")
 
 
 class Block:
@@ -75,6 +77,7 @@ class Blocks(HTMLParser):
         self.now: Block | None = None
         self.hidden = ""  # the outermost open element that hides its text
         self.inside = self.links = self.count = 0
+        self.doubtful: set[int] = set()  # numbers of articles in containers that look like boilerplate by name
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden or tag in HIDDEN:
@@ -134,22 +137,41 @@ class Blocks(HTMLParser):
             return -1
         if tag in ("html", "body"):
             return 0
-        values = [(v or "").lower() for k, v in attrs if k in ("class", "id", "role")]
+        words = {word for k, v in attrs if k in ("class", "id", "role") for word in (v or "").lower().split()}
+        names = {n for word in words if len(word) < 40 for n in NAME.findall(LAYOUT.sub("", word))}
         if tag in CONTENT_TAGS:  # such elements carry class names about the whole page
-            inside = above == -1 and not {o[0] for o in self.open if o[1] == -1} <= OUTER_TAGS
-            return -1 if inside or any(v in ("comment", "ad") for text in values for v in text.split()) else 1
-        names = {n for v in values for word in v.split() for n in (NAME.findall(word) if len(word) < 40 else [])}
+            outer = {o[0] for o in self.open if o[1] == -1} if above == -1 else set()
+            doubtful = tag == "article" and not outer <= OUTER_TAGS
+            if outer & (BOILERPLATE_TAGS | CONTENT_TAGS) or not {"comment", "ad"}.isdisjoint(names if doubtful else words):
+                return -1
+            if doubtful:
+                self.doubtful.add(self.count)
+            return 1
         if names & BOILERPLATE_NAMES and not tag.startswith("h1"):
             return -1
         return -1 if tag in OUTER_TAGS and above != 1 else above
 
 
 def blocks_of(html: str) -> list[tuple[Block, str]]:
-    """The blocks of a page that hold text."""
+    """The blocks of a page that hold text.
+
+    An article in a container named like boilerplate is a teaser or a comment if the page states a longer
+    main text elsewhere. Otherwise it is the main text, or left to its form if other text is longer.
+    """
     parser = Blocks()
     parser.feed(html)
     parser.close()
-    return [(b, text) for b in parser.blocks if (text := b.text())]
+    found = [(b, text) for b in parser.blocks if (text := b.text())]
+    if parser.doubtful:
+        articles = [next((n for n in b.path if n in parser.doubtful), 0) for b, _ in found]
+        sizes = Counter()
+        for (block, text), article in zip(found, articles):
+            sizes[article, block.role] += len(text)
+        for (block, _), article in zip(found, articles):
+            if article and block.role == 1:
+                size, stated, plain = sizes[article, 1], sizes[0, 1], sizes[0, 0]
+                block.role = -1 if size <= stated else int(size > stated + plain)
+    return found
 
 
 def form_of(block: Block, text: str) -> list[float]:
