@@ -55,19 +55,56 @@ class Tagger:
         return np.fromiter(map(self.seen.__getitem__, words), np.float64, len(words))
 
     def probabilities(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """Probability of each word of each text to be toxic. Texts are read in chains of CHAIN words."""
+        """Probability of each word of each text to be toxic, given the whole text.
+
+        Texts are laid out in chains of CHAIN words, which are computed side by side and pass on their messages.
+        """
         chains = np.array([-(-len(words) // CHAIN) for words in texts], np.int64)
         starts = (np.cumsum(chains) - chains) * CHAIN
         table = np.full(int(chains.sum()) * CHAIN, np.nan)
         for start, words in zip(starts, texts):
             table[start : start + len(words)] = self.evidence(words)
-        found = marginals(table.reshape(-1, CHAIN), self.moves)[0].reshape(-1)
+        table = table.reshape(-1, CHAIN)
+        begins = np.zeros(len(table), bool)
+        begins[starts[chains > 0] // CHAIN] = True
+        found = marginals(table, self.moves, *messages(table, self.moves, begins))[0].reshape(-1)
         return [found[start : start + len(words)] for start, words in zip(starts, texts)]
 
 
-def marginals(evidence: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def messages(evidence: np.ndarray, moves: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each row say about its first and last tag, as toxic over clean.
+
+    Rows continue the one before unless ``begins`` says that a text begins there. Only a text's last row may end early.
+    """
+    odds, ended = np.exp(np.clip(evidence, -30, 30)).T, np.isnan(evidence).T
+    go = np.exp(moves)
+    # Weights of all taggings of a row, by its first tag (in two lines) and its last (in two arrays).
+    clean, toxic = np.zeros((2, len(evidence))), np.zeros((2, len(evidence)))
+    clean[0], toxic[1] = 1.0, odds[0]
+    for t in range(1, len(odds)):
+        to_clean, to_toxic = clean * go[0, 0] + toxic * go[1, 0], (clean * go[0, 1] + toxic * go[1, 1]) * odds[t]
+        size = (to_clean + to_toxic).sum(axis=0)
+        clean, toxic = np.where(ended[t], clean, to_clean / size), np.where(ended[t], toxic, to_toxic / size)
+    (stay, enter), (leave, remain) = go.tolist()
+    rows = list(zip(begins.tolist(), *clean.tolist(), *toxic.tolist()))
+    before, after = [1.0] * len(rows), [1.0] * len(rows)
+    for i in range(1, len(rows)):
+        if not rows[i][0]:
+            _, cc, tc, ct, tt = rows[i - 1]
+            last = (ct + before[i - 1] * tt) / (cc + before[i - 1] * tc)
+            before[i] = (enter + last * remain) / (stay + last * leave)
+    for i in range(len(rows) - 1, 0, -1):
+        begin, cc, tc, ct, tt = rows[i]
+        if not begin:
+            first = (tc + tt * after[i]) / (cc + ct * after[i])
+            after[i - 1] = (leave + remain * first) / (stay + enter * first)
+    return np.array(before), np.array(after)
+
+
+def marginals(evidence: np.ndarray, moves: np.ndarray, before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over rows of log-odds, NaN after a row's end, with 2 x 2 transition weights.
 
+    ``before`` and ``after`` are messages from outside the rows, toxic over clean.
     Returns the probability of a toxic tag at each place, and the expected number of each transition.
     """
     ended = np.isnan(evidence)
@@ -75,7 +112,7 @@ def marginals(evidence: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.n
     go = np.exp(moves)
     rows, size = odds.shape
     ahead, back = np.empty((size, rows)), np.ones((size, rows))  # toxic over clean, from the left and from the right
-    ahead[0] = odds[:, 0]
+    ahead[0], back[-1] = odds[:, 0] * before, after
     for t in range(1, size):
         ahead[t] = odds[:, t] * (go[0, 1] + ahead[t - 1] * go[1, 1]) / (go[0, 0] + ahead[t - 1] * go[1, 0])
     for t in range(size - 2, -1, -1):
