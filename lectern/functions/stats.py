@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Divisors and square-root arguments below this are treated as zero (collinear inputs).
+# Divisors below this are treated as zero (collinear inputs).
 TINY = 1e-12
 
 
@@ -56,21 +56,28 @@ def guarded(value: Column) -> Column:
     return F.when(value >= F.lit(TINY), value)
 
 
-def multiple_r(a: Column, b: Column, c: Column, compat: bool = False) -> Column:
+def multiple_r(a: Column, b: Column, c: Column, compat: bool = False, strict: bool = False) -> Column:
     """Multiple correlation of z with x and y together, from a = r(z,x), b = r(z,y), c = r(x,y).
 
     The standard formula divides by ``1 - c^2``. ``compat=True`` reproduces the recorded
-    results, which divide by ``1 - c`` and can exceed 1.
+    results, which divide by ``1 - c`` and can exceed 1. Only a tiny divisor gives NULL; uncorrelated
+    data give 0. ``strict=True`` gives NULL for a tiny value under the root as well.
     """
     divisor = guarded(F.lit(1.0) - c) if compat else guarded(F.lit(1.0) - c * c)
-    return F.sqrt(guarded((a * a + b * b - F.lit(2.0) * a * b * c) / divisor))
+    square = (a * a + b * b - F.lit(2.0) * a * b * c) / divisor
+    # greatest() skips NULLs, which must stay.
+    return F.sqrt(guarded(square) if strict else F.when(square < 0, F.lit(0.0)).otherwise(square))
 
 
-def partial_r(a: Column, b: Column, c: Column, compat: bool = False) -> Column:
-    """Correlation of z and x with y removed from both. ``compat=True`` uses a in place of b."""
+def partial_r(a: Column, b: Column, c: Column, compat: bool = False, strict: bool = False) -> Column:
+    """Correlation of z and x with y removed from both. ``compat=True`` uses a in place of b.
+
+    NULL if ``1 - b^2`` or ``1 - c^2`` is tiny; with ``strict=True``, if their product is.
+    """
     if compat:
         b = a
-    return (a - b * c) / F.sqrt(guarded((F.lit(1.0) - b * b) * (F.lit(1.0) - c * c)))
+    of_z, of_x = F.lit(1.0) - b * b, F.lit(1.0) - c * c
+    return (a - b * c) / F.sqrt(guarded(of_z * of_x) if strict else guarded(of_z) * guarded(of_x))
 
 
 def semi_partial_r(a: Column, b: Column, c: Column, compat: bool = False) -> Column:

@@ -75,25 +75,21 @@ def three_way_moments(df: DataFrame, z: str, x: str, y: str) -> DataFrame:
     )
 
 
-def three_way_from_moments(moments: DataFrame, compat: bool = True) -> DataFrame:
+def three_way_from_moments(moments: DataFrame, compat: bool = True, strict: bool = False) -> DataFrame:
     """Standard multiple, partial and semi-partial r from (n, a, b, c); with ``compat`` also the
-    as-recorded forms. NULL when an r is NULL or a divisor or root argument is below 1e-12."""
+    as-recorded forms. NULL when an r is NULL or a factor of a divisor is below 1e-12; with ``strict``
+    also when a whole divisor or the value under a root is."""
     a, b, c = F.col("a"), F.col("b"), F.col("c")
-    cols = [
-        F.col("n"),
-        multiple_r(a, b, c).alias("multiple_r"),
-        partial_r(a, b, c).alias("partial_r"),
-        semi_partial_r(a, b, c).alias("semi_partial_r"),
-    ]
-    if compat:
+    cols = [F.col("n")]
+    for suffix, recorded in [("", False), ("_compat", True)][: 1 + compat]:
         cols += [
-            multiple_r(a, b, c, compat=True).alias("multiple_r_compat"),
-            partial_r(a, b, c, compat=True).alias("partial_r_compat"),
-            semi_partial_r(a, b, c, compat=True).alias("semi_partial_r_compat"),
+            multiple_r(a, b, c, recorded, strict).alias(f"multiple_r{suffix}"),
+            partial_r(a, b, c, recorded, strict).alias(f"partial_r{suffix}"),
+            semi_partial_r(a, b, c, recorded).alias(f"semi_partial_r{suffix}"),
         ]
     return moments.select(*cols)
 
 
-def three_way_correlations(df: DataFrame, z: str, x: str, y: str, compat: bool = True) -> DataFrame:
+def three_way_correlations(df: DataFrame, z: str, x: str, y: str, compat: bool = True, strict: bool = False) -> DataFrame:
     """Multiple, partial and semi-partial correlation of z with x controlling for y, in one scan."""
-    return three_way_from_moments(three_way_moments(df, z, x, y), compat)
+    return three_way_from_moments(three_way_moments(df, z, x, y), compat, strict)

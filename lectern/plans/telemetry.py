@@ -40,14 +40,21 @@ _VALID_SQL = """cpu_usage BETWEEN 0 AND 1 AND distance_traveled >= 0
   AND wifi_signal_strength > -100 AND wifi_signal_strength < 0
   AND battery_temperature >= 0"""
 
-_STANDARD_SQL = f"""sqrt({_g(f"(a*a + b*b - 2*a*b*c) / {_g('1 - c*c')}")}) AS multiple_r,
-       (a - b*c) / sqrt({_g('(1 - b*b) * (1 - c*c)')}) AS partial_r,
+_NUMERATOR_SQL = "(CASE WHEN a*a + b*b - 2*a*b*c < 0 THEN 0 ELSE a*a + b*b - 2*a*b*c END)"
+
+_STANDARD_SQL = f"""sqrt({_NUMERATOR_SQL} / {_g('1 - c*c')}) AS multiple_r,
+       (a - b*c) / sqrt({_g('1 - b*b')} * {_g('1 - c*c')}) AS partial_r,
        (a - b*c) / sqrt({_g('1 - c*c')}) AS semi_partial_r"""
 
-_COMPAT_SQL = f"""sqrt({_g(f"(a*a + b*b - 2*a*b*c) / {_g('1 - c')}")}) AS multiple_r_compat,
-       (a - a*c) / sqrt({_g('(1 - a*a) * (1 - c*c)')}) AS partial_r_compat,
+_COMPAT_SQL = f"""sqrt({_NUMERATOR_SQL} / {_g('1 - c')}) AS multiple_r_compat,
+       (a - a*c) / sqrt({_g('1 - a*a')} * {_g('1 - c*c')}) AS partial_r_compat,
        (a - a*c) / sqrt({_g('1 - c*c')}) AS semi_partial_r_compat"""
 
+# NULL also where the value under a root is tiny.
+_STRICT_SQL = f"""sqrt({_g(f"(a*a + b*b - 2*a*b*c) / {_g('1 - c*c')}")}) AS multiple_r,
+       (a - b*c) / sqrt({_g('(1 - b*b) * (1 - c*c)')}) AS partial_r,
+       (a - b*c) / sqrt({_g('1 - c*c')}) AS semi_partial_r"""
+
 _ABC_SQL = f"""count(*) AS n, {pearson_sql('energy_rate', 'wifi_link_speed')} AS a,
          {pearson_sql('energy_rate', 'wifi_signal_strength')} AS b,
          {pearson_sql('wifi_link_speed', 'wifi_signal_strength')} AS c"""
@@ -154,7 +161,7 @@ WITH m AS (
   SELECT {_ABC_SQL}
   FROM telemetry
   WHERE {_VALID_SQL} AND energy_rate IS NOT NULL AND wifi_link_speed IS NOT NULL)
-SELECT n, {_STANDARD_SQL}
+SELECT n, {_STRICT_SQL}
 FROM m
 """
 
@@ -162,7 +169,7 @@ FROM m
 def three_way_correlations_on_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Standard three-variable correlations over in-range lines with energy and link speed present."""
     valid = tm.filter_valid_telemetry(telemetry(spark, folder))
-    return corr.three_way_correlations(valid, TARGET, "wifi_link_speed", "wifi_signal_strength", compat=False)
+    return corr.three_way_correlations(valid, TARGET, "wifi_link_speed", "wifi_signal_strength", compat=False, strict=True)
 
 
 TELEMETRY_CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(

@@ -141,6 +141,23 @@ def test_three_way_is_null_for_collinear_inputs(spark):
     assert got.multiple_r is None and got.partial_r is None and got.semi_partial_r is None
 
 
+def test_three_way_is_zero_for_uncorrelated_inputs(spark):
+    # Made-up rows for the test: the corners of a cube.
+    corners = spark.createDataFrame([(float(i & 1), float(i >> 1 & 1), float(i >> 2)) for i in range(8)], "z double, x double, y double")
+    assert list(corr.three_way_correlations(corners, "z", "x", "y").drop("n").first()) == pytest.approx([0.0] * 6, abs=1e-12)
+    strict = corr.three_way_correlations(corners, "z", "x", "y", compat=False, strict=True).first()
+    assert strict.multiple_r is None and strict.partial_r == pytest.approx(0.0, abs=1e-12)
+    # One constant column leaves two of the three correlations undefined.
+    flat = corr.three_way_correlations(corners.withColumn("z", F.lit(1.0)), "z", "x", "y").drop("n").first()
+    assert set(flat) == {None}
+
+
+def test_each_factor_of_a_divisor_is_tested_alone(spark):
+    near = math.sqrt(1 - 1e-7)
+    got = spark.range(1).select(partial_r(F.lit(0.5), F.lit(near), F.lit(near)), partial_r(F.lit(0.5), F.lit(near), F.lit(near), strict=True)).first()
+    assert math.isclose(got[0], (0.5 - near * near) / 1e-7, rel_tol=1e-6) and got[1] is None
+
+
 def test_row_index_on_text_keys_follows_sort_order(spark):
     from lectern.operators.ordering import dense_ids, with_row_index
 
