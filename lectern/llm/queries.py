@@ -1,6 +1,6 @@
 """The corpus operators applied to a folder of tables, one function of (spark, folder) each.
 
-``documents`` holds doc_id, text, lang, source and n_chars, ``labels`` doc_id and toxic, ``pages``
+``documents`` holds doc_id, text, lang, source and n_chars, ``labels`` doc_id, quality and toxic, ``pages``
 page_id, url and html. Vocabulary files are taken from the folder that TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import digests, exact_duplicates, language, main_text, mixing, near_duplicates, secrets, segmentation, token_files, toxicity
+from lectern.llm import (
+    digests,
+    exact_duplicates,
+    filter_audit,
+    infill,
+    language,
+    main_text,
+    minhash,
+    mixing,
+    near_duplicates,
+    secrets,
+    segmentation,
+    token_files,
+    toxicity,
+)
 from lectern.llm.common import remainder
 from lectern.session import read_table, work_dir
 
@@ -87,3 +101,42 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 4) == 2
     found = language.identify(F.col("text"), language.learn_prototypes(docs.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def similar_document_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by the similarity of word triples; the smallest doc_id of each group is kept."""
+    groups = minhash.similar_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language in every order, and each filter's fair share.
+
+    A document fails A with under 100 words, B if under 80% of its words are distinct, C if over 10% of its
+    characters are A-Z, D if it holds any of ``#$%&*|``, and E if a smaller doc_id has the same text.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id",
+        F.coalesce("lang", F.lit("")).alias("part"),
+        F.unhex(F.sha2(text, 256)).alias("content"),
+        (F.size(words) < 100).alias("short"),
+        (100 * F.size(F.array_distinct(words)) < 80 * F.size(words)).alias("repetitive"),
+        (100 * capitals > 10 * F.length(text)).alias("capitals"),
+        text.rlike("[#$%&*|]").alias("symbols"),
+    )
+    marks = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.repeats_earlier(docs, "doc_id", "content", "repeated").join(marks, "doc_id", "left")
+    failures = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("capitals"), "D": F.col("symbols"), "E": F.col("repeated")}
+    counts = filter_audit.count_failures(rows, F.col("part"), failures, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return filter_audit.audit_orders(counts, "ABCDE", ["good_lost", "toxic_lost"])
+
+
+def infill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for learning to fill gaps, with checksums of the new and the restored text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    made = docs.select("doc_id", infill.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    restored = infill.restore(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
