@@ -7,8 +7,9 @@ most. So each chunk is looked up four times, each time with another value left o
 0.85, a link between two sets is missed once in 300,000 times; more similar sets are missed less often.
 
 Candidates count as links only if their full sets are similar enough. To find what is connected without comparing all
-pairs of a large group, all members that share a key are first compared with one of them. Only
-members that this leaves apart are then compared with the others that share the key.
+pairs of a large group, all members that share a key are first compared with one of them. What this leaves apart can
+only be similar if it shares one of its rarest shingles, early enough in the order from rare to common that what
+follows suffices for the similarity. Few pairs do, also among thousands of copies that differ a little too much.
 
 Equal sets count once, however many texts have them.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.common import ship, stored
@@ -155,17 +156,31 @@ def _links(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
 
     first = members.where("node != chosen").select(F.col("chosen").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_similar(_near(first, nodes, percent), sets, percent), "similar-sets")
-    # What is still apart although it shares a key. In each key's largest group, members needn't be compared with each other.
+    # Members that share a key but aren't connected yet.
     roots = connected_components(links)
     placed = members.drop("chosen").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = placed.groupBy("place", "key", "root").count().groupBy("place", "key").agg(F.max_by("root", "count").alias("main"), F.count(F.lit(1)).alias("groups"))
-    apart = stored(placed.join(groups.where("groups > 1").drop("groups"), ["place", "key"]), "sets-apart")
-    others = apart.select("place", "key", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("main").alias("main_b"))
-    # Of two members outside the largest group, the one with the smaller number is ``a``.
-    once = (F.col("root_b") == F.col("main_b")) | (F.col("node") < F.col("b"))
-    rest = apart.where("root != main").join(others, ["place", "key"]).where((F.col("root") != F.col("root_b")) & once)
-    more = _similar(_near(rest.select(F.col("node").alias("a"), "b").distinct(), nodes, percent), sets, percent)
-    return links.union(more)
+    split = placed.groupBy("place", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = placed.join(split, ["place", "key"], "left_semi").select("node", "root").distinct()
+    return links.union(_similar(_sharing_rare_shingles(apart, sets, percent), sets, percent))
+
+
+def _sharing_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes with different roots whose sets may be similar, by the place of a shared shingle.
+
+    Every set is put in one order, from rare to common shingles. Two sets share nothing before the first shingle that they have in
+    common, so what each has from there on limits what they share.
+    """
+    every = apart.join(sets, "node").select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    own = Window.partitionBy("node")
+    # Shingles that no other set has come first.
+    before = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sets", "shingle")) - 1
+    rest = every.join(shared, "shingle").select("node", "root", "n", "shingle", (F.col("n") - before).alias("rest"))
+    rare = stored(rest.where(100 * F.col("rest") >= percent * F.col("n")), "rare-shingles")
+    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "n", "rest")]) for side in "ab")
+    enough = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    pairs = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & enough)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _near(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
