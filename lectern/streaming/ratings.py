@@ -1,49 +1,52 @@
-"""Streaming jobs over the ratings table."""
+"""Streaming jobs over the ratings table.
+
+Each micro-batch is reduced to one row per key and stored as a batch of its own (see
+:mod:`lectern.sources.batches`); grouping these rows gives the current table. So no streaming state is kept, and a
+micro-batch that is replayed after a failure replaces itself.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lectern.operators import reviews as rv
 from lectern.operators.catalog_quality import explicit, latest_key, latest_rating, latest_time, utc_day
 from lectern.plans import catalog_store
 from lectern.plans import reviews as review_tables
 from lectern.session import work_dir
-from lectern.sources.keyed_table import KeyedTable, replace_by_key
-from lectern.streaming.sources import merge_batch, run_available, table_stream
+from lectern.sources.batches import add_batch, read_batches, write_batch
+from lectern.streaming.sources import run_batches, table_stream
 
 
-def _start(stream_writer, checkpoint: str):
-    return stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(stream: DataFrame, out: str, reduce: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``reduce`` makes of each micro-batch and return what ``combine`` makes of all of them."""
+    spark, table = stream.sparkSession, f"{out}/result"
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in reduce(stream).schema])
+    write_batch(spark.createDataFrame([], schema), table, -1)  # so that a stream without rows has a table too
+    run_batches(stream, lambda batch, epoch: add_batch(reduce(batch), table, epoch, combine), f"{out}/checkpoint")
+    return combine(read_batches(spark, table, schema))
 
 
-def streaming_review_counts(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-book rating counts kept current over a ratings stream (books is a fixed table).
+def _counted(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    def count(ratings: DataFrame) -> DataFrame:
+        return ratings.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_ratings"), F.count(F.when(explicit(F.col("rating")), 1)).alias("n_explicit"))
 
-    A stateful aggregation keeps the running counts per isbn; each micro-batch emits the
-    changed books with their new totals (update mode), which replace the stored rows, so a
-    replayed batch writes the same values again.
-    """
-    out = out or work_dir(spark, "stream_review_counts")
-    books = review_tables.books(spark, folder).select("isbn")
-    counts = (
-        table_stream(spark, folder, "ratings", max_files_per_trigger)
-        .join(books, "isbn", "left_semi")
-        .groupBy("isbn")
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.count(F.when(explicit(F.col("rating")), 1)).alias("n_explicit"))
-    )
-    schema = T.StructType(
-        [T.StructField("isbn", T.StringType()), T.StructField("n_ratings", T.LongType()), T.StructField("n_explicit", T.LongType())]
-    )
-    table = KeyedTable.open_or_create(spark, f"{out}/result", schema, ["isbn"])
+    return count
+
+
+def _summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda counts: counts.groupBy(*keys).agg(*[F.sum(n).cast("bigint").alias(n) for n in ("n_ratings", "n_explicit")])
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        merge_batch(table, batch, epoch, replace_by_key(["isbn"]))
 
-    run_available(_start(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint"))
-    return table.read()
+def streaming_review_counts(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-book rating counts kept current over a ratings stream (books is a fixed table)."""
+    out = out or work_dir(spark, "stream_review_counts")
+    books = review_tables.books(spark, folder).select("isbn")
+    ratings = table_stream(spark, folder, "ratings", max_files_per_trigger).select("isbn", "rating")
+    return _run(ratings, out, lambda batch: _counted("isbn")(batch).join(books, "isbn", "left_semi"), _summed("isbn"))
 
 
 def streaming_reviews_per_day(
@@ -51,114 +54,52 @@ def streaming_reviews_per_day(
 ) -> DataFrame:
     """Daily rating counts by UTC day of rated_at from a ratings stream with late rows.
 
-    A row counts in its own day however late it arrives. The state is one row per day, so keeping
-    all of it costs little and no watermark is needed.
-    Rows without a time are counted by a second, global aggregation into ``out/no_time``.
+    A row counts in its own day however late it arrives. Rows without a time are stored under a day of
+    NULL, see :func:`rows_without_time`.
     """
     out = out or work_dir(spark, "stream_reviews_per_day")
-    ratings = table_stream(spark, folder, "ratings", max_files_per_trigger)
-    days = (
-        ratings.groupBy(F.window("rated_at", "1 day"))
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.count(F.when(explicit(F.col("rating")), 1)).alias("n_explicit"))
-        .select(utc_day(F.col("window.start")).alias("day"), "n_ratings", "n_explicit")
-    )
-    schema = T.StructType(
-        [T.StructField("day", T.DateType()), T.StructField("n_ratings", T.LongType()), T.StructField("n_explicit", T.LongType())]
-    )
-    table = KeyedTable.open_or_create(spark, f"{out}/result", schema, ["day"])
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        merge_batch(table, batch, epoch, replace_by_key(["day"]))
-
-    no_time = ratings.filter(F.col("rated_at").isNull()).groupBy().agg(F.count(F.lit(1)).alias("n_without_time"))
-
-    def total_sink(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out}/no_time")
-
-    run_available(_start(days.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint"))
-    run_available(_start(no_time.writeStream.outputMode("complete").foreachBatch(total_sink), f"{out}/checkpoint_no_time"))
-    return table.read()
+    ratings = table_stream(spark, folder, "ratings", max_files_per_trigger).select(utc_day(F.col("rated_at")).alias("day"), "rating")
+    return _run(ratings, out, _counted("day"), _summed("day")).where("day is not null")
 
 
 def rows_without_time(spark: SparkSession, out: str) -> DataFrame:
     """The count of ratings without a time seen by :func:`streaming_reviews_per_day`."""
-    return spark.read.parquet(f"{out}/no_time")
+    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_ratings", T.LongType())])
+    counts = read_batches(spark, f"{out}/result", schema).where("day is null")
+    return counts.agg(F.coalesce(F.sum("n_ratings"), F.lit(0)).cast("bigint").alias("n_without_time"))
 
 
-def _latest(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Keep, per key, the row with the greatest (rated_at, rating); NULL time loses."""
-    keys = ["user_id", "isbn"]
-    both = current.select(*keys, "rating", "rated_at", "bucket").unionByName(updates.select(*keys, "rating", "rated_at", "bucket"))
-    return both.groupBy(*keys, "bucket").agg(F.max(latest_key(F.col("rated_at"), F.col("rating"))).alias("_k")).select(
-        *keys, latest_rating(F.col("_k")).alias("rating"), latest_time(F.col("_k")).alias("rated_at"), "bucket"
-    )
+def _latest(ratings: DataFrame) -> DataFrame:
+    """Per reader and book, the row with the greatest (rated_at, rating); NULL time loses."""
+    newest = ratings.groupBy("user_id", "isbn").agg(F.max(latest_key(F.col("rated_at"), F.col("rating"))).alias("_k"))
+    return newest.select("user_id", "isbn", latest_rating(F.col("_k")).alias("rating"), latest_time(F.col("_k")).alias("rated_at"))
 
 
 def streaming_latest_ratings(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert a ratings stream into a table holding the latest score per (user_id, isbn).
-
-    Each micro-batch is reduced to its latest row per pair and merged by taking the greater of
-    the stored and the new row, so arrival order does not matter and a replayed batch changes
-    nothing.
-    """
+    """The latest score per (user_id, isbn) over a ratings stream, whatever order the rows arrive in."""
     out = out or work_dir(spark, "stream_latest_ratings")
-    schema = T.StructType(
-        [
-            T.StructField("user_id", T.StringType()),
-            T.StructField("isbn", T.StringType()),
-            T.StructField("rating", T.IntegerType()),
-            T.StructField("rated_at", T.TimestampType()),
-        ]
-    )
-    table = KeyedTable.open_or_create(spark, f"{out}/result", schema, ["user_id", "isbn"])
+    ratings = table_stream(spark, folder, "ratings", max_files_per_trigger).select("user_id", "isbn", "rating", "rated_at")
+    return _run(ratings, out, _latest, _latest)
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        reduced = batch.groupBy("user_id", "isbn").agg(F.max(latest_key(F.col("rated_at"), F.col("rating"))).alias("_k")).select(
-            "user_id", "isbn", latest_rating(F.col("_k")).alias("rating"), latest_time(F.col("_k")).alias("rated_at")
-        )
-        merge_batch(table, reduced, epoch, _latest)
 
-    stream = table_stream(spark, folder, "ratings", max_files_per_trigger).select("user_id", "isbn", "rating", "rated_at")
-    run_available(_start(stream.writeStream.foreachBatch(sink), f"{out}/checkpoint"))
-    return table.read()
+def _books_read(ratings: DataFrame) -> DataFrame:
+    times = [F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at")]
+    return ratings.groupBy("user_id", "isbn").agg(F.count(F.lit(1)).alias("n"), *times)
 
 
-def _add_activity(current: DataFrame, updates: DataFrame) -> DataFrame:
-    keys = ["user_id", "isbn"]
-    both = current.unionByName(updates.select(*current.columns))
-    return both.groupBy(*keys, "bucket").agg(
-        F.sum("n").cast("bigint").alias("n"), F.min("first_rated_at").alias("first_rated_at"), F.max("last_rated_at").alias("last_rated_at")
-    )
+def _books_read_so_far(counts: DataFrame) -> DataFrame:
+    times = [F.min("first_rated_at").alias("first_rated_at"), F.max("last_rated_at").alias("last_rated_at")]
+    return counts.groupBy("user_id", "isbn").agg(F.sum("n").cast("bigint").alias("n"), *times)
 
 
 def streaming_reader_activity(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per reader: ratings, distinct books, first and last rating time, over a ratings stream.
 
-    The stored table holds one row per (reader, book) with its count and time range, bucketed
-    by reader; each batch adds its counts exactly once (the table's batch log), and the per-
-    reader figures, distinct books included, are a grouping of that table.
+    The stored rows are per reader and book, so that books can be counted apart.
     """
     out = out or work_dir(spark, "stream_reader_activity")
-    schema = T.StructType(
-        [
-            T.StructField("user_id", T.StringType()),
-            T.StructField("isbn", T.StringType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("first_rated_at", T.TimestampType()),
-            T.StructField("last_rated_at", T.TimestampType()),
-        ]
-    )
-    table = KeyedTable.open_or_create(spark, f"{out}/result", schema, ["user_id", "isbn"], bucket_keys=["user_id"])
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        reduced = batch.groupBy("user_id", "isbn").agg(
-            F.count(F.lit(1)).alias("n"), F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at")
-        )
-        merge_batch(table, reduced, epoch, _add_activity)
-
-    stream = table_stream(spark, folder, "ratings", max_files_per_trigger).select("user_id", "isbn", "rated_at")
-    run_available(_start(stream.writeStream.foreachBatch(sink), f"{out}/checkpoint"))
-    return table.read().groupBy("user_id").agg(
+    ratings = table_stream(spark, folder, "ratings", max_files_per_trigger).select("user_id", "isbn", "rated_at")
+    return _run(ratings, out, _books_read, _books_read_so_far).groupBy("user_id").agg(
         F.sum("n").cast("bigint").alias("n_ratings"),
         F.count(F.lit(1)).alias("n_books"),
         F.min("first_rated_at").alias("first_rated_at"),
@@ -170,25 +111,16 @@ def streaming_catalog_refresh(spark: SparkSession, folder: str, out: str | None
     """Keep the nested catalog current while ratings arrive as a stream.
 
     The catalog starts as every book with no reviews; each micro-batch is merged into it by
-    :func:`lectern.plans.catalog_store.merge_ratings` under its epoch id, so a replayed batch
+    :func:`lectern.plans.catalog_store.merge_ratings` under its own number, so a replayed batch
     is skipped and the final catalog equals one built from the whole table.
     """
     out = out or work_dir(spark, "stream_catalog")
-    books = review_tables.books(spark, folder)
-    readers = review_tables.readers(spark, folder)
+    books, readers = review_tables.books(spark, folder), review_tables.readers(spark, folder)
     root = f"{out}/catalog"
-    if not KeyedTable.exists(spark, root):
-        catalog_store.create_catalog_table(rv.catalog_without_reviews(books), root)
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            catalog_store.merge_ratings(spark, root, books, readers, batch, f"epoch-{epoch}")
-        finally:
-            batch.unpersist()
-
-    stream = table_stream(spark, folder, "ratings", max_files_per_trigger).select("user_id", "isbn", "rating")
-    run_available(_start(stream.writeStream.foreachBatch(sink), f"{out}/checkpoint"))
+    if not catalog_store.exists(spark, root):
+        catalog_store.create_catalog(spark, root, books)
+    ratings = table_stream(spark, folder, "ratings", max_files_per_trigger).select("user_id", "isbn", "rating")
+    run_batches(ratings, lambda batch, epoch: catalog_store.merge_ratings(spark, root, books, readers, batch, epoch + 1), f"{out}/checkpoint")
     return catalog_store.read_catalog(spark, root)
 
 

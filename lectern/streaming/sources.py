@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,18 +33,7 @@ def run_available(query: StreamingQuery) -> None:
         raise error
 
 
-def merge_batch(table, batch: DataFrame, epoch: int, combine) -> bool:
-    """Merge one micro-batch into a keyed table under the id of its epoch, exactly once.
-
-    The batch is persisted for the merge's two passes over it, and always evaluated in full,
-    also when the epoch was merged before the stream restarted: the stream's state of that
-    epoch is then committed again while the table stays unchanged.
-    """
-    batch_id = f"epoch-{epoch}"
-    batch.persist()
-    try:
-        if table.state(batch_id) is not None:
-            batch.write.format("noop").mode("overwrite").save()
-        return table.merge(batch, batch_id, combine)
-    finally:
-        batch.unpersist()
+def run_batches(stream: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, mode: str = "append") -> None:
+    """Call ``store`` with each micro-batch that is available and its number, going on where ``checkpoint`` stopped."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    run_available(writer.foreachBatch(lambda batch, epoch: store(batch, epoch) and None).start())

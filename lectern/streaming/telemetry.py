@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lectern.functions.stats import pair_count, pearson
 from lectern.operators import correlation as corr
 from lectern.operators import telemetry as tm
 from lectern.plans.telemetry import FILTER_VALID_TELEMETRY_SQL, THREE_WAY_CORRELATIONS_WITH_N_SQL
 from lectern.plans.telemetry import ENERGY_CORRELATIONS_ON_ALL_ROWS_SQL
 from lectern.schemas import FACTORS, TARGET, TELEMETRY_COLUMNS
 from lectern.session import work_dir
-from lectern.sources.keyed_table import KeyedTable, replace_by_key
-from lectern.streaming.sources import merge_batch, run_available, table_stream
+from lectern.streaming.sources import run_available, run_batches, table_stream
 
 
 def _start(stream_writer, checkpoint: str):
@@ -25,38 +22,18 @@ def streaming_energy_correlation(spark: SparkSession, folder: str, out: str | No
     """Energy-rate correlations with the four factors, maintained over a telemetry stream.
 
     The running state is one row of mergeable moments per factor in the checkpointed state
-    store, so batch boundaries change nothing beyond rounding. Each batch's new values replace
-    the stored rows (ord, factor, n, r).
+    store, so batch boundaries change nothing beyond rounding. Each batch replaces the stored
+    rows (ord, factor, n, r).
     """
     out = out or work_dir(spark, "stream_energy_correlation")
-    stream = table_stream(spark, folder, "telemetry", max_files_per_trigger)
-    pairs = [(TARGET, f) for f in FACTORS]
-    stats = (
-        corr.pairs_long(stream, pairs)
-        .groupBy("pair")
-        .agg(pair_count("x", "y").alias("n"), pearson("x", "y").alias("r"))
-        .select(
-            (F.col("pair") + 1).cast("int").alias("ord"),
-            corr.pair_label(FACTORS, F.col("pair")).alias("factor"),
-            "n",
-            "r",
-        )
-    )
-    schema = T.StructType(
-        [
-            T.StructField("ord", T.IntegerType()),
-            T.StructField("factor", T.StringType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("r", T.DoubleType()),
-        ]
-    )
-    table = KeyedTable.open_or_create(spark, f"{out}/result", schema, ["factor"], buckets=1)
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        merge_batch(table, batch, epoch, replace_by_key(["factor"]))
-
-    run_available(_start(stats.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint"))
-    return table.read()
+    found = corr.correlations_with_target(table_stream(spark, folder, "telemetry", max_files_per_trigger), TARGET, FACTORS)
+    _keep_result(found.select(F.col("ord").cast("int").alias("ord"), "factor", "n", "r"), out)
+    return spark.read.parquet(f"{out}/result")
+
+
+def _keep_result(totals: DataFrame, out: str) -> None:
+    """Overwrite ``out/result`` with the few rows of ``totals`` after each micro-batch."""
+    run_batches(totals, lambda batch, _: batch.coalesce(1).write.mode("overwrite").parquet(f"{out}/result"), f"{out}/checkpoint", "complete")
 
 
 def streaming_three_way_correlations(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,10 +46,7 @@ def streaming_three_way_correlations(spark: SparkSession, folder: str, out: str
     stream = table_stream(spark, folder, "telemetry", max_files_per_trigger)
     moments = corr.three_way_moments(stream, TARGET, "wifi_link_speed", "wifi_signal_strength")
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        corr.three_way_from_moments(batch, compat=True).coalesce(1).write.mode("overwrite").parquet(f"{out}/result")
-
-    run_available(_start(moments.writeStream.outputMode("complete").foreachBatch(sink), f"{out}/checkpoint"))
+    _keep_result(corr.three_way_from_moments(moments), out)
     return spark.read.parquet(f"{out}/result")
 
 

@@ -53,17 +53,49 @@ def test_log_file_and_stored_lines_give_the_same_report(spark, sf0001, scratch):
     assert len(spark.read.text(f"{scratch}/a/report").collect()) == 10
 
 
+def stored_readers(spark, root):
+    """Everyone with a review in any file of the stored catalog."""
+    files = [os.path.join(d, f) for d, _, names in os.walk(f"{root}/reviews") for f in names if f.endswith(".parquet")]
+    return spark.read.parquet(*files).select("user_id").distinct()
+
+
 def test_erasure_leaves_no_file_with_the_reviews(spark, sf0001, scratch):
     root = os.path.join(scratch, "catalog")
     before = catalog_store.catalog_without_children(spark, sf0001, root).count()
     gone = reviews.readers(spark, sf0001).filter("age between 0 and 12").select("user_id")
-    files = [os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet") and "/bucket=" in d]
-    ids = spark.read.parquet(*files).select(F.inline("ratings")).select("user_id").distinct()
-    assert gone.count() > 0 and ids.join(gone, "user_id").count() == 0
+    assert gone.count() > 0 and stored_readers(spark, root).join(gone, "user_id").count() == 0
     catalog_store.erase_readers(spark, root, gone.union(spark.createDataFrame([("nobody",)], "user_id string")))
     assert catalog_store.read_catalog(spark, root).count() == before
 
 
+def test_a_stopped_erasure_can_be_run_again(spark, sf0001, scratch, monkeypatch):
+    root = os.path.join(scratch, "catalog")
+    books, readers, ratings = (getattr(reviews, name)(spark, sf0001) for name in ("books", "readers", "ratings"))
+    catalog_store.create_catalog(spark, root, books)
+    for batch in (1, 2):
+        assert catalog_store.merge_ratings(spark, root, books, readers, ratings.where(F.crc32("isbn") % 2 == batch - 1), batch)
+    gone = readers.filter("age between 0 and 12").select("user_id")
+    left = catalog_store.read_reviews(spark, root).join(gone, "user_id", "left_anti").count()
+    write, calls = catalog_store.write_batch, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) > allowed:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    for allowed in (0, 1, 2):
+        calls.clear()
+        monkeypatch.setattr(catalog_store, "write_batch", stopping)
+        with pytest.raises(RuntimeError):
+            catalog_store.erase_readers(spark, root, gone)
+        monkeypatch.undo()
+        assert catalog_store.read_reviews(spark, root).join(gone, "user_id", "left_anti").count() == left
+    catalog_store.erase_readers(spark, root, gone)
+    assert catalog_store.read_reviews(spark, root).count() == left and stored_readers(spark, root).join(gone, "user_id").count() == 0
+    assert not catalog_store.merge_ratings(spark, root, books, readers, ratings, 2)
+
+
 @pytest.mark.parametrize("values", [[], [3.0], [1.0, 4.0], [5.0] * 60 + [1.0, 9.0], [float(i * i % 101) for i in range(200)]])
 def test_exact_median(spark, values):
     rows = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double").repartition(3)

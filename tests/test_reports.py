@@ -132,7 +132,7 @@ def test_catalog_upsert_equals_full_build_and_is_idempotent(spark, odd, duck_odd
     books = review_plans.books(spark, odd)
     readers = review_plans.readers(spark, odd)
     ratings = review_plans.ratings(spark, odd)
-    assert not catalog_store.merge_ratings(spark, root, books, readers, ratings.limit(5), "ratings-from-2004")
+    assert not catalog_store.merge_ratings(spark, root, books, readers, ratings.limit(5), 2)
     after = sorted(normalize(r) for r in catalog_store.read_catalog(spark, root).collect())
     assert before == after
 
