@@ -11,7 +11,6 @@ documents, a word is toxic if one of its spellings is common there and practical
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ BEGINNINGS = (3, 4, 5, 6, 7)
 #: A toxic spelling is in this share of toxic documents at least, and this much more often than in clean ones.
 COMMON, RATIO = 0.01, 30.0
 SPELLINGS = 20_000
+CLEAN_CHAINS = 8
 CACHED_WORDS = 500_000
 TOGETHER = 100
 STEPS, RATE, DECAY = 150, 0.3, 1e-4
@@ -126,9 +126,20 @@ def marginals(evidence: np.ndarray, moves: np.ndarray, before: np.ndarray | floa
     return toxic, pairs
 
 
-def learn_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = TRAINING_DOCS) -> Tagger:
+def learn_tagger(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    most: int = TRAINING_DOCS,
+    clean_chains: int = CLEAN_CHAINS,
+    most_spellings: int = SPELLINGS,
+) -> Tagger:
     """Train on about ``most`` toxic and as many clean labelled documents, picked by a hash of their identifier.
 
+    Stretches of CHAIN words without a toxic spelling are alike in what they teach, so one in ``clean_chains`` of them is
+    used. The ``most_spellings`` commonest spellings get a weight, and all toxic ones.
     Rows without text or label don't count. Unless there are both toxic and clean documents, the tagger
     finds nothing toxic.
     """
@@ -139,69 +150,104 @@ def learn_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     # About 2 * most labels are picked first, so that only their documents move.
     picked = known.where(spread(id_col) < F.when(F.col("label") == 1, F.lit(share[1])).otherwise(F.lit(share[0])))
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col), F.lower(text_col).alias("text"))
-    sample = texts.join(F.broadcast(picked), id_col).select("label", "text").distinct().orderBy("text").collect()
-    texts = {label: _unlike([WORD.findall(r["text"]) for r in sample if r["label"] == label]) for label in (0, 1)}
-    return _train(texts[1], texts[0])
-
-
-def _unlike(texts: list[list[str]]) -> list[list[str]]:
-    """One of each group of texts with the same smallest word triple, so that near copies count once."""
-    found = {}
-    for words in texts:
-        triples = zip(words, words[1:], words[2:])
-        found.setdefault(min((" ".join(t)[::-1] for t in triples), default=" ".join(words)), words)
-    return list(found.values())
-
-
-def _train(toxic: list[list[str]], clean: list[list[str]]) -> Tagger:
-    in_toxic, in_clean = (Counter(s for words in texts for s in {s for w in set(words) for s in spellings(w)}) for texts in (toxic, clean))
+    sample = texts.join(F.broadcast(picked), id_col).select("label", "text").distinct().orderBy("text").toArrow()
+    corpus, toxic, seen = Corpus(), [], set()
+    for label, text in zip(sample.column("label"), sample.column("text")):
+        words = WORD.findall(text.as_py())
+        # One of each group of texts with the same smallest word triple, so that near copies count once.
+        triple = min((" ".join(t)[::-1] for t in zip(words, words[1:], words[2:])), default=" ".join(words))
+        if (label.as_py(), triple) not in seen:
+            seen.add((label.as_py(), triple))
+            corpus.add(words)
+            toxic.append(label.as_py() == 1)
+    return _train(corpus, np.array(toxic, bool), clean_chains, most_spellings)
+
+
+class Corpus:
+    """Texts as arrays of word numbers, and the numbers of each different word's spellings."""
+
+    def __init__(self) -> None:
+        self.texts: list[np.ndarray] = []
+        self.words: dict[str, int] = {}
+        self.spellings: dict[str, int] = {}
+        self.of_word: list[np.ndarray] = []
+
+    def add(self, words: list[str]) -> None:
+        for word in words:
+            if word not in self.words:
+                self.words[word] = len(self.words)
+                self.of_word.append(np.array([self.spellings.setdefault(s, len(self.spellings)) for s in spellings(word)], np.int32))
+        self.texts.append(np.fromiter(map(self.words.__getitem__, words), np.int32, len(words)))
+
+    def texts_with(self, which: np.ndarray) -> np.ndarray:
+        """In how many of the chosen texts each spelling occurs."""
+        found = np.zeros(len(self.spellings), np.int64)
+        for i in np.flatnonzero(which):
+            if len(self.texts[i]):
+                found[np.unique(np.concatenate([self.of_word[w] for w in np.unique(self.texts[i])]))] += 1
+        return found
+
+
+def _train(corpus: Corpus, toxic: np.ndarray, clean_chains: int, most_spellings: int) -> Tagger:
+    in_toxic, in_clean = corpus.texts_with(toxic), corpus.texts_with(~toxic)
+    n_toxic, n_clean = max(int(toxic.sum()), 1), max(int((~toxic).sum()), 1)
     # So many toxic documents that no spelling is likely to be in them, and not in clean ones, by chance.
-    chance = len(toxic) / max(len(toxic) + len(clean), 1)
-    least = max(2, COMMON * len(toxic), np.log(0.01 / max(len(in_toxic), 1)) / np.log(min(chance, 0.99)) if chance else 2)
-    marks = {s for s, n in in_toxic.items() if n >= least and n / len(toxic) > RATIO * (in_clean[s] + 0.01 * len(clean) / RATIO) / max(len(clean), 1)}
+    chance = toxic.mean() if len(toxic) else 0.0
+    least = max(2, COMMON * n_toxic, np.log(0.01 / max(np.count_nonzero(in_toxic), 1)) / np.log(min(chance, 0.99)) if chance else 2)
+    marks = (in_toxic >= least) & (in_toxic / n_toxic > RATIO * (in_clean + 0.01 * n_clean / RATIO) / n_clean)
     # A word's beginning of three letters alone says too little.
-    marks = {s for s in marks if s.endswith("$") or len(s) > 3}
+    marks &= np.fromiter((s.endswith("$") or len(s) > 3 for s in corpus.spellings), bool, len(marks))
+    marked_word = np.fromiter((marks[s].any() for s in corpus.of_word), bool, len(corpus.of_word))
     chains, tags = [], []
-    for words, is_toxic in [*((w, True) for w in toxic), *((w, False) for w in clean)]:
-        marked = [not marks.isdisjoint(spellings(w)) for w in words]
+    for words, is_toxic in zip(corpus.texts, toxic):
+        marked = marked_word[words]
         for at in range(0, len(words), CHAIN):
-            # All chains with a toxic spelling, also those of clean documents, and every eighth of the others.
-            if any(marked[at : at + CHAIN]) or (at // CHAIN) % 8 == 0:
+            # All chains with a toxic spelling, also those of clean documents, and some of the others.
+            if marked[at : at + CHAIN].any() or (at // CHAIN) % clean_chains == 0:
                 chains.append(words[at : at + CHAIN])
-                tags.append([m and is_toxic for m in marked[at : at + CHAIN]])
-    if not any(map(any, tags)):
+                tags.append(marked[at : at + CHAIN] & is_toxic)
+    if not any(t.any() for t in tags):
         return Tagger({}, -10.0, np.zeros((2, 2)))
-    common = Counter(s for words in chains for w in words for s in spellings(w))
-    place = {s: i for i, s in enumerate([*marks, *(s for s, _ in common.most_common(SPELLINGS) if s not in marks)])}
-    return _fit(chains, tags, place)
-
-
-def _fit(chains: list[list[str]], tags: list[list[bool]], place: dict[str, int]) -> Tagger:
-    """Maximise the likelihood of the tags by gradient steps scaled per weight."""
-    sizes = np.array([len(c) for c in chains])
-    inside = np.arange(CHAIN) < sizes[:, None]
-    truth = np.zeros(inside.shape)
+    # Each different word's spellings in one row, so that a step works on words instead of all their occurrences.
+    owner = np.repeat(np.arange(len(corpus.of_word)), [len(s) for s in corpus.of_word])
+    spelled = np.concatenate(corpus.of_word)
+    uses = np.bincount(np.concatenate(chains), minlength=len(corpus.of_word))
+    common = np.bincount(spelled, uses[owner], len(marks))
+    common[marks] = np.inf
+    chosen = np.argsort(-common, kind="stable")[: most_spellings + int(marks.sum())]
+    place = np.full(len(marks), -1)
+    place[chosen] = np.arange(len(chosen))
+    kept = place[spelled] >= 0
+    weights, bias, moves = _fit(chains, tags, owner[kept], place[spelled[kept]], len(corpus.of_word), len(chosen))
+    names = list(corpus.spellings)
+    return Tagger({names[s]: float(w) for s, w in zip(chosen, weights) if abs(w) > 1e-3}, bias, moves)
+
+
+def _fit(chains: list[np.ndarray], tags: list[np.ndarray], owner: np.ndarray, spelled: np.ndarray, words: int, spellings: int) -> tuple[np.ndarray, float, np.ndarray]:
+    """Weights of the spellings, of any word and of the moves between tags, by gradient steps scaled per weight.
+
+    Word ``owner[i]`` has the spelling ``spelled[i]``.
+    """
+    inside = np.arange(CHAIN) < np.array([len(c) for c in chains])[:, None]
+    tokens, truth = np.concatenate(chains), np.zeros(inside.shape)
     truth[inside] = np.concatenate(tags)
-    tokens = [[place[s] for s in spellings(w) if s in place] for words in chains for w in words]
-    owner = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
-    spelled = np.fromiter((s for t in tokens for s in t), np.int64, len(owner))
     both = inside[:, 1:]
     steps = [(truth[:, :-1] == a) & (truth[:, 1:] == b) & both for a in (0, 1) for b in (0, 1)]
     seen_moves = np.array([s.sum() for s in steps], float).reshape(2, 2)
-    weights, bias, moves = np.zeros(len(place)), -3.0, np.zeros((2, 2))
-    total = np.full(len(place) + 5, 1e-8)
+    weights, bias, moves = np.zeros(spellings), -3.0, np.zeros((2, 2))
+    total = np.full(spellings + 5, 1e-8)
     for _ in range(STEPS):
         evidence = np.full(inside.shape, np.nan)
-        evidence[inside] = bias + np.bincount(owner, weights[spelled], len(tokens))
+        evidence[inside] = (bias + np.bincount(owner, weights[spelled], words))[tokens]
         toxic, pairs = marginals(evidence, moves)
-        error = (truth - toxic)[inside]
-        slope = np.concatenate([np.bincount(spelled, error[owner], len(place)) - DECAY * len(tokens) ** 0.5 * weights, [error.sum()], (seen_moves - pairs).ravel() - DECAY * moves.ravel()])
+        error = np.bincount(tokens, (truth - toxic)[inside], words)
+        slope = np.concatenate([np.bincount(spelled, error[owner], spellings) - DECAY * len(tokens) ** 0.5 * weights, [error.sum()], (seen_moves - pairs).ravel() - DECAY * moves.ravel()])
         total += slope**2
         change = RATE * slope / np.sqrt(total)
-        weights += change[: len(place)]
-        bias += change[len(place)]
+        weights += change[:spellings]
+        bias += change[spellings]
         moves += change[-4:].reshape(2, 2)
-    return Tagger({s: float(weights[i]) for s, i in place.items() if abs(weights[i]) > 1e-3}, float(bias), moves)
+    return weights, float(bias), moves
 
 
 def tag_toxicity(text: Column, tagger: Tagger) -> Column:
