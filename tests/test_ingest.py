@@ -21,25 +21,26 @@ FILES = {
 }
 
 
-@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
+@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1", "windows-1252", "UTF-16", "UTF-16LE", "UTF-16BE"])
 def test_three_files_become_a_stored_catalog(spark, scratch, encoding):
+    author = "Noël" if encoding == "ISO-8859-1" else "“Noël” Šā€"[: None if encoding.startswith("U") else -2]
     paths = {}
     for name, lines in FILES.items():
         paths[name] = os.path.join(scratch, f"{name}.csv")
-        with open(paths[name], "w", encoding=encoding) as file:
-            file.write("\n".join(lines) + "\n")
+        with open(paths[name], "w", encoding=encoding, newline="\r\n" if encoding == "UTF-16" else "\n") as file:
+            file.write("\n".join(lines).replace("Noël", author) + "\n")
     out = os.path.join(scratch, "out")
     got = {r["isbn"]: r for r in ingest.review_files_to_catalog(spark, **paths, out=out, encoding=encoding).collect()}
     assert sorted(got) == ["a", "b"] and got["b"]["ratings"] == []
-    assert (got["a"]["title"], got["a"]["author"], got["a"]["year"]) == ("Über", "Noël", 1995)
+    assert (got["a"]["title"], got["a"]["author"], got["a"]["year"]) == ("Über", author, 1995)
     assert [tuple(r) for r in got["a"]["ratings"]] == [("1", "köln, nrw, germany", 30, 7), ("2", "paris", None, 0), ("2", "paris", None, 0)]
     assert spark.read.parquet(f"{out}/quarantine/users.csv").count() == 1
     assert spark.read.parquet(f"{out}/quarantine/ratings.csv").count() == 1
 
 
-def test_encoding_with_wide_line_breaks_is_refused(spark, scratch):
+def test_unknown_encoding_is_refused(spark, scratch):
     with pytest.raises(ValueError):
-        ingest.review_files_to_catalog(spark, scratch, scratch, scratch, encoding="UTF-16")
+        ingest.review_files_to_catalog(spark, scratch, scratch, scratch, encoding="UTF-32")
 
 
 def test_log_file_and_stored_lines_give_the_same_report(spark, sf0001, scratch):
