@@ -18,8 +18,8 @@ their task has committed, on any storage that Spark can write to.
 
 from __future__ import annotations
 
+import itertools
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -36,9 +36,11 @@ ship(__name__)
 
 NO_ID = -(1 << 63)
 SHARD_CHARS = 16_000_000
-CACHED_WORDS = 600_000
-#: A word and the punctuation after it, without apostrophes, which can belong to either.
-LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+CACHED_WORDS = 400_000
+#: Key ranges, each sorted and written by one task, and records in a file at most.
+MOST_RANGES, SHARD_RECORDS = 4_000, 20_000
+#: Words with capitals, punctuation, digits and different white space between and around them.
+PROBE = " Two  words,\tthen 12 more:\n\n\"don't\" Stop... ".encode()
 INDEX_SCHEMA = "doc_id bigint, shard bigint, offset bigint, size bigint, n_tokens bigint, ids_crc32 bigint"
 
 
@@ -73,93 +75,58 @@ def records(shard: bytes) -> Iterator[tuple[int, int, int | None, np.ndarray]]:
 class WordEncoder:
     """Encodes whole texts word by word, remembering the ids of words it has seen.
 
-    This gives the tokenizer's own ids if it treats words apart: white space only separates tokens, case
-    doesn't matter, and letters never join with punctuation. Texts that may hold special tokens go to
-    the tokenizer whole.
+    This gives the tokenizer's own ids if it treats words apart: white space only separates tokens, and case doesn't
+    matter. PROBE tells whether it does. For other tokenizers, and for texts that may hold special tokens,
+    whole texts go to the tokenizer.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {b"": 0}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(2, np.int64)
-        self.again = np.zeros(0, bool)  # words that a later batch used again
-
-    def tidy(self) -> None:
-        """Forget words that didn't come again; of the others, keep half a cache at most, those learned first."""
-        again = self.again.tolist()
-        often = [w for w, i in self.known.items() if i and again[i]][: CACHED_WORDS // 2]
-        ids, sizes = self._joined(often)
-        self.forget()
-        self._add(often, ids, sizes)
-
-    def learn(self, words: list[bytes]) -> None:
-        """Remember new words. Those of letters only are encoded many at a time; punctuation after them is added."""
-        parts = {w: m.groups() for w in words if (m := LETTERS_THEN_MARKS.fullmatch(w.decode("utf-8", "replace"))) and m[1].isalpha()}
-        self._learn_letters([x for x in dict.fromkeys(letters for letters, _ in parts.values()) if x.encode() not in self.known])
-        marks = {m.encode() for _, m in parts.values() if m}
-        self._learn_whole([w for w in dict.fromkeys([*sorted(marks), *words]) if w not in self.known and w not in parts])
-        both = [w for w in parts if w not in self.known]
-        ids, sizes = self._joined([x.encode() for w in both for x in parts[w]])
-        self._add(both, ids, sizes.reshape(-1, 2).sum(axis=1))
-
-    def _learn_letters(self, words: list[str], together: int = 64) -> None:
+        special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and t.content.startswith("<|")]
+        self.mark, self.mark_id = special[0] if special else ("", None)
+        self.forget(0)
+        self.words_apart = bool(special)
+        self.words_apart = self.words_apart and self.encode([PROBE])[0].tolist() == self._whole(PROBE).tolist()
+
+    def forget(self, keep: int) -> None:
+        """Forget all words but those learned first, among which are the commonest."""
+        self.known = dict(itertools.islice(self.known.items(), keep)) if keep else {}
+        self.starts = self.starts[: keep + 1].copy() if keep else np.zeros(1, np.int64)
+        self.ids = self.ids[: self.starts[-1]].copy() if keep else np.zeros(0, np.uint32)
+
+    def learn(self, words: list[bytes], together: int = 64) -> None:
+        """Remember new words. Many are encoded at a time, with a special token after each to tell them apart."""
         groups = [words[i : i + together] for i in range(0, len(words), together)]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(encoded.ids, np.uint32)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(group):
-                self._add([w.encode() for w in group], ids, np.diff(ends, prepend=0))
-            else:  # some letter becomes several characters
-                self._learn_whole([w.encode() for w in group])
-
-    def _learn_whole(self, words: list[bytes]) -> None:
-        ids = [self._whole(w) for w in words]
-        self._add(words, np.concatenate([self.ids[:0], *ids]), np.array(list(map(len, ids)), np.int64))
-
-    def _add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
-        used, count = self.starts[len(self.known)], len(self.known)
-        self.ids = _grown(self.ids, used + len(ids))
-        self.starts = _grown(self.starts, count + len(words) + 1)
-        self.again = _grown(self.again, count + len(words))
-        self.ids[used : used + len(ids)] = ids
-        self.starts[count + 1 : count + len(words) + 1] = used + np.cumsum(sizes)
-        self.known.update(zip(words, range(count, count + len(words))))
+        texts = ["".join(w.decode("utf-8", "replace") + self.mark for w in group) for group in groups]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.mark_id)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + ends - np.arange(len(ends))])
+        self.ids = np.concatenate([self.ids, np.delete(ids, ends)])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text."""
         if len(self.known) > CACHED_WORDS:
-            self.tidy()
-        split = [[] if b"<|" in t else t.lower().split() for t in texts]
-        distinct = set().union(*split)
-        new = distinct - self.known.keys()
-        self.again[[self.known[w] for w in distinct - new]] = True
-        if new:
-            self.learn(sorted(new))
-        return [self._whole(t) if b"<|" in t else self._joined(words)[0] for t, words in zip(texts, split)]
+            self.forget(CACHED_WORDS // 2)
+        apart = [self.words_apart and b"<|" not in t for t in texts]
+        split = [t.lower().split() if a else [] for t, a in zip(texts, apart)]
+        words = list(itertools.chain.from_iterable(split))
+        at = np.fromiter(map(self.known.get, words, itertools.repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            missed = [words[i] for i in new.tolist()]
+            self.learn(list(dict.fromkeys(missed)))
+            at[new] = [self.known[w] for w in missed]
+        sizes = self.starts[at + 1] - self.starts[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)]
+        parts = np.split(ids, ends[np.cumsum([len(w) for w in split])][:-1]) if texts else []
+        return [part if a else self._whole(t) for t, a, part in zip(texts, apart, parts)]
 
     def _whole(self, text: bytes) -> np.ndarray:
         return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
 
-    def _joined(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known words in a row, and how many each has."""
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        starts = self.starts[at]
-        sizes = self.starts[at + 1] - starts
-        ends = np.cumsum(sizes)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)], sizes
-
-
-def _grown(table: np.ndarray, size: int) -> np.ndarray:
-    """The table with room for ``size`` values."""
-    return table if size <= len(table) else np.concatenate([table, np.zeros(max(size, 2 * len(table)) - len(table), table.dtype)])
-
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str = "doc_id", text_col: str = "text", end_id: int | None = 1) -> DataFrame:
     """Encode every text and write the ids below ``folder``: shards in ``records``, the index in ``index``.
@@ -175,7 +142,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_col:
     shared = spark.sparkContext.broadcast(tokenizer)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-chars // SHARD_CHARS))
+    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(-(-chars // SHARD_CHARS), MOST_RANGES))
     rows, slot = in_key_order(rows, "id", slots)
     end = np.array([] if end_id is None else [end_id], np.uint32)
 
@@ -190,7 +157,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_col:
 
     ordered = rows.repartitionById(slots, slot).sortWithinPartitions(F.col("id").asc_nulls_first(), F.xxhash64("text"))
     written = ordered.select("id", "text").mapInArrow(encode, "record binary")
-    written.select(F.col("record").cast("string")).write.option("compression", "none").text(f"{folder}/records")
+    written.select(F.col("record").cast("string")).write.options(compression="none", maxRecordsPerFile=SHARD_RECORDS).text(f"{folder}/records")
     _index(spark, f"{folder}/records").write.parquet(f"{folder}/index")
     return with_starts(spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index"))
 
@@ -208,7 +175,9 @@ def _index(spark: SparkSession, shards: str) -> DataFrame:
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
-    number = F.regexp_extract("path", r"part-(\d+)", 1).cast("bigint")
+    # A task's number, and that of the file among those it wrote.
+    task, file = (F.regexp_extract("path", r"part-(\d+)-.*-c(\d+)", i).cast("bigint") for i in (1, 2))
+    number = task * 1_000_000 + file
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select(number.alias("shard"), "content")
 
 
@@ -222,7 +191,10 @@ def with_starts(index: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
-    """The token ids of the ``wanted`` rows of the index, as (doc_id, ids): each read at its offset."""
+    """The token ids of the ``wanted`` rows of the index, as (doc_id, ids): each found at its offset in its shard.
+
+    Shards are loaded one at a time; they hold SHARD_RECORDS records at most.
+    """
     places = wanted.groupBy("shard").agg(F.collect_list(F.struct("offset", "size")).alias("places"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
