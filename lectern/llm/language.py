@@ -146,5 +146,6 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
 
 
 def drop_unknown_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """The rows whose text has a recognisable language."""
-    return docs.where(identify(F.col(text_col), prototypes)["lang"] != UNKNOWN)
+    """The rows whose text has a recognisable language. If no language was learned, those whose text has a letter."""
+    text = F.col(text_col)
+    return docs.where(identify(text, prototypes)["lang"] != UNKNOWN if prototypes else text.rlike(r"\p{L}"))
