@@ -7,7 +7,7 @@ most. So each chunk is looked up four times, each time with another value left o
 0.85, a link between two sets is missed once in 300,000 times; more similar sets are missed less often.
 
 Candidates count as links only if their full sets are similar enough. To find what is connected without comparing all
-pairs of a large group, all members that share a key are first compared with one of them. What this leaves apart can
+pairs of a large group, all members that share a key are first compared with the most central of them. What this leaves apart can
 only be similar if it shares one of its rarest shingles, early enough in the order from rare to common that what
 follows suffices for the similarity. Few pairs do, also among thousands of copies that differ a little too much.
 
@@ -150,15 +150,18 @@ def _links(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     left_out = [F.lit(~(0xFFFF << 16 * i) if i < 3 else (1 << 48) - 1) for i in range(4)]
     keys = F.posexplode(F.array(*[F.col(part).bitwiseAND(mask) for part in SIGNATURE for mask in left_out])).alias("place", "key")
     every = nodes.select("node", keys)
-    shared = every.groupBy("place", "key").agg(F.min("node").alias("chosen"), F.count(F.lit(1)).alias("members")).where("members > 1").drop("members")
+    shared = every.groupBy("place", "key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(every.join(shared, ["place", "key"]), "shared-keys")
     sets = _sets_of(members.select("node").distinct(), nodes, texts, words)
 
-    first = members.where("node != chosen").select(F.col("chosen").alias("a"), F.col("node").alias("b")).distinct()
+    # The member that meets the most others over all keys is the likeliest to be similar to all.
+    met = members.groupBy("node").agg(F.sum("members").alias("met"))
+    chosen = members.join(met, "node").groupBy("place", "key").agg(F.max(F.struct("met", "node"))["node"].alias("chosen"))
+    first = members.join(chosen, ["place", "key"]).where("node != chosen").select(F.col("chosen").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_similar(_near(first, nodes, percent), sets, percent), "similar-sets")
     # Members that share a key but aren't connected yet.
     roots = connected_components(links)
-    placed = members.drop("chosen").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = members.drop("members").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("place", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = placed.join(split, ["place", "key"], "left_semi").select("node", "root").distinct()
     return links.union(_similar(_sharing_rare_shingles(apart, sets, percent), sets, percent))
