@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lectern.operators import catalog_quality as cq
 from lectern.operators import reviews as rv
 from lectern.operators import sketches
+from lectern.operators.history import score_so_far
 from lectern.session import read_table, work_dir
 from lectern.sources.sinks import write_table
 
@@ -56,6 +57,20 @@ def build_catalog(spark: SparkSession, folder: str, out: str | None = None) -> D
     return spark.read.parquet(out)
 
 
+RATING_VERSUS_BOOK_SO_FAR_SQL = """
+SELECT user_id, isbn, rating, rated_at,
+       CASE WHEN rated_at IS NOT NULL THEN count(score) OVER earlier END AS n_before,
+       CASE WHEN rated_at IS NOT NULL THEN avg(score) OVER earlier END AS mean_before
+FROM (SELECT *, CASE WHEN rating BETWEEN 1 AND 10 THEN rating END AS score FROM ratings)
+WINDOW earlier AS (PARTITION BY isbn, rated_at IS NULL ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
+def rating_versus_book_so_far(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating beside the mean score that its book had just before it."""
+    return score_so_far(ratings(spark, folder))
+
+
 COUNT_REVIEWS_IN_YEARS_SQL = """
 SELECT count(*) AS n_reviews
 FROM ratings r

@@ -11,6 +11,7 @@ from lectern.operators import correlation as corr
 from lectern.operators import ordering
 from lectern.operators import regression
 from lectern.operators import telemetry as tm
+from lectern.operators.rank_correlation import rank_correlations
 from lectern.schemas import FACTORS, MEASURES, TARGET, TELEMETRY_COLUMNS
 from lectern.session import read_table, work_dir
 from lectern.sources.sinks import write_table
@@ -94,6 +95,11 @@ def energy_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return corr.correlations_with_target(telemetry(spark, folder), TARGET, FACTORS).select("ord", "factor", "r")
 
 
+def energy_rank_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman's and Kendall's correlation of energy rate with the four factors, which unavailable codes hardly distort."""
+    return rank_correlations(telemetry(spark, folder), TARGET, FACTORS)
+
+
 COVARIANCE_POP_PAIRS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f}' AS factor, regr_count({f}, {TARGET}) AS n, covar_pop({TARGET}, {f}) AS cov FROM telemetry"
     for f in FACTORS
