@@ -44,24 +44,37 @@ BOILERPLATE_TAGS = frozenset(("nav", "footer", "aside", "menu", "dialog"))
 #: Boilerplate unless the main text is inside.
 OUTER_TAGS = frozenset(("form", "header"))
 CONTENT_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header p".split())
 #: Class names, ids and roles that state boilerplate.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert alerts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disclaimer disqus footer form header login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion "
     "recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that headings and paragraphs of an article can have.
+ARTICLE_PARTS = frozenset("banner form header login search".split())
 NAME = re.compile(r"[a-z]+")
 #: Parts of class names that tell what an element holds, not what it is: ``has-sidebar``, ``content-sidebar-wrap``.
 LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|without|no)[-_].*|.*(?:layout[-_]|[-_]layout|content[-_]+sidebar).*")
 
 
+class Element:
+    """An element of the page that can hold blocks, with its place in the document tree."""
+
+    __slots__ = ("above", "article", "depth", "role", "tag")
+
+    def __init__(self, tag: str = "", role: int = 0, above: Element | None = None, article: Element | None = None):
+        self.tag, self.role, self.above, self.depth = tag, role, above, above.depth + 1 if above else 0
+        self.article = article  # the outermost article around it in a container that looks like boilerplate by name
+
+
 class Block:
-    """Text between two block boundaries, with what is known about its place."""
+    """Text between two block boundaries, with the element that it is in."""
 
-    __slots__ = ("linked", "parts", "path", "role", "tag")
+    __slots__ = ("inside", "linked", "parts", "role")
 
-    def __init__(self, tag: str, role: int, path: tuple[int, ...]):
-        self.parts, self.linked, self.tag, self.role, self.path = [], 0, tag, role, path
+    def __init__(self, inside: Element):
+        self.parts, self.linked, self.role, self.inside = [], 0, inside.role, inside
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
@@ -72,12 +85,12 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = []  # tag, role, number
+        self.page = Element()
+        self.open: list[Element] = []
         self.blocks: list[Block] = []
         self.now: Block | None = None
         self.hidden = ""  # the outermost open element that hides its text
-        self.inside = self.links = self.count = 0
-        self.doubtful: set[int] = set()  # numbers of articles in containers that look like boilerplate by name
+        self.inside = self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden or tag in HIDDEN:
@@ -87,13 +100,12 @@ class Blocks(HTMLParser):
         if tag in BLOCKS:
             self.now = None
             if tag in CLOSES:
-                while self.open and self.open[-1][0] in CLOSES[tag]:
+                while self.open and self.open[-1].tag in CLOSES[tag]:
                     self.open.pop()
-            elif self.open and self.open[-1][0] == "p":
+            elif self.open and self.open[-1].tag == "p":
                 self.open.pop()
             if tag not in EMPTY:
-                self.count += 1
-                self.open.append((tag, self._role(tag, attrs), self.count))
+                self.open.append(self._element(tag, attrs))
             self.links = 0
         elif tag == "a":
             self.links = 1
@@ -114,7 +126,7 @@ class Blocks(HTMLParser):
         elif tag in BLOCKS:
             self.now = None
             for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] == tag:
+                if self.open[i].tag == tag:
                     del self.open[i:]
                     break
 
@@ -124,32 +136,38 @@ class Blocks(HTMLParser):
         if self.now is None:
             if data.isspace():
                 return
-            tag, role, _ = self.open[-1] if self.open else ("", 0, 0)
-            self.now = Block(tag, role, tuple(o[2] for o in self.open))
+            self.now = Block(self.open[-1] if self.open else self.page)
             self.blocks.append(self.now)
         self.now.parts.append(data)
         self.now.linked += self.links * len(data)
 
-    def _role(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        """1 for stated content, -1 for stated boilerplate, 0 for neither."""
-        above = self.open[-1][1] if self.open else 0
+    def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
+        above = self.open[-1] if self.open else self.page
+        role, doubtful = self._role(tag, attrs, above.role)
+        element = Element(tag, role, above, above.article)
+        if doubtful and not above.article:
+            element.article = element
+        return element
+
+    def _role(self, tag: str, attrs: list[tuple[str, str | None]], above: int) -> tuple[int, bool]:
+        """1 for stated content, -1 for stated boilerplate, 0 for neither; and whether its container makes that doubtful."""
         if tag in BOILERPLATE_TAGS:
-            return -1
+            return -1, False
         if tag in ("html", "body"):
-            return 0
+            return 0, False
         words = {word for k, v in attrs if k in ("class", "id", "role") for word in (v or "").lower().split()}
         names = {n for word in words if len(word) < 40 for n in NAME.findall(LAYOUT.sub("", word))}
         if tag in CONTENT_TAGS:  # such elements carry class names about the whole page
-            outer = {o[0] for o in self.open if o[1] == -1} if above == -1 else set()
+            outer = {o.tag for o in self.open if o.role == -1} if above == -1 else set()
             doubtful = tag == "article" and not outer <= OUTER_TAGS
             if outer & (BOILERPLATE_TAGS | CONTENT_TAGS) or not {"comment", "ad"}.isdisjoint(names if doubtful else words):
-                return -1
-            if doubtful:
-                self.doubtful.add(self.count)
-            return 1
-        if names & BOILERPLATE_NAMES and not tag.startswith("h1"):
-            return -1
-        return -1 if tag in OUTER_TAGS and above != 1 else above
+                return -1, False
+            return 1, doubtful
+        if above == 1:  # an article has a header of its own, and headings about anything
+            names -= ARTICLE_PARTS if tag in HEADINGS else {"header"}
+        if names & BOILERPLATE_NAMES and tag != "h1":
+            return -1, False
+        return -1 if tag in OUTER_TAGS and above != 1 else above, False
 
 
 def blocks_of(html: str) -> list[tuple[Block, str]]:
@@ -162,22 +180,22 @@ def blocks_of(html: str) -> list[tuple[Block, str]]:
     parser.feed(html)
     parser.close()
     found = [(b, text) for b in parser.blocks if (text := b.text())]
-    if parser.doubtful:
-        articles = [next((n for n in b.path if n in parser.doubtful), 0) for b, _ in found]
+    articles = [b.inside.article for b, _ in found]
+    if any(articles):
         sizes = Counter()
         for (block, text), article in zip(found, articles):
             sizes[article, block.role] += len(text)
         for (block, _), article in zip(found, articles):
             if article and block.role == 1:
-                size, stated, plain = sizes[article, 1], sizes[0, 1], sizes[0, 0]
+                size, stated, plain = sizes[article, 1], sizes[None, 1], sizes[None, 0]
                 block.role = -1 if size <= stated else int(size > stated + plain)
     return found
 
 
 def form_of(block: Block, text: str) -> list[float]:
     """What a block looks like, whatever its stated role."""
-    words = text.count(" ") + 1
-    return [1.0, math.log(words), min(block.linked / len(text), 1.0), float(text[-1] in ".!?:;\"'…。！？"), float(block.tag == "p"), float(block.tag in ("li", "td", "dd")), float(block.tag[:1] == "h" and block.tag[1:].isdigit())]
+    words, tag = text.count(" ") + 1, block.inside.tag
+    return [1.0, math.log(words), min(block.linked / len(text), 1.0), float(text[-1] in ".!?:;\"'…。！？"), float(tag == "p"), float(tag in ("li", "td", "dd")), float(tag[:1] == "h" and tag[1:].isdigit())]
 
 
 def learn_costs(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = TRAINING_PAGES) -> list[float]:
@@ -197,7 +215,7 @@ def learn_costs(pages: DataFrame, id_col: str = "page_id", html_col: str = "html
     rows = sample.mapInArrow(examples, "form array<double>").groupBy("form").count().orderBy("form").collect()
     table = np.array([r["form"] for r in rows])
     if len({r["form"][0] for r in rows}) < 2:
-        return [0.0] * len(form_of(Block("", 0, ()), "x"))
+        return [0.0] * len(form_of(Block(Element()), "x"))
     truth, forms, counts = table[:, 0] > 0, table[:, 1:], np.array([r["count"] for r in rows], float)
     counts[truth] /= counts[truth].sum()
     counts[~truth] /= counts[~truth].sum()
@@ -267,10 +285,13 @@ def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list
                 turn[node] += 1
 
 
-def _steps_apart(a: tuple[int, ...], b: tuple[int, ...]) -> int:
-    """Steps between two blocks' elements in the document tree."""
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return len(a) + len(b) - 2 * same
+def _steps_apart(a: Element, b: Element) -> int:
+    """Steps between two elements in the document tree."""
+    steps = 0
+    while a is not b:
+        a, b = (a.above, b) if a.depth >= b.depth else (a, b.above)
+        steps += 1
+    return steps
 
 
 def main_text(html: str, weights: list[float]) -> str:
@@ -280,8 +301,8 @@ def main_text(html: str, weights: list[float]) -> str:
     edges, last = [], {}
     for i, (block, _) in enumerate(blocks):
         if i:
-            edges.append((i - 1, i, ADJACENT / (1 + _steps_apart(blocks[i - 1][0].path, block.path))))
-        parent = block.path[-2:-1]
+            edges.append((i - 1, i, ADJACENT / (1 + _steps_apart(blocks[i - 1][0].inside, block.inside))))
+        parent = block.inside.above if block.inside.depth > 1 else None
         if parent in last and last[parent] < i - 1:
             edges.append((last[parent], i, SAME_PARENT))
         last[parent] = i
