@@ -21,12 +21,12 @@ from __future__ import annotations
 
 import heapq
 import itertools
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +36,16 @@ from lectern.llm.common import kept, ship
 ship(__name__)
 
 SPACE = "▁"
-#: A unit is a space with what follows it. Longer runs without spaces are cut after this many characters.
-LONGEST_UNIT = 48
-CUT = re.compile(rf" [^ ]{{0,{LONGEST_UNIT - 1}}}|[^ ]{{1,{LONGEST_UNIT}}}")
+#: Lattices of longer units are built in blocks of this many characters, the last one first.
+BLOCK = 48
 CACHED_OPTIONS = 4_000_000
 #: Lattices are built for so many units at once that each table has about this many cells.
 BUILT_CELLS = 500_000
 #: Branches this much less likely (as a log) than where a way begins are never the next best.
 FAINT = 60.0
 GROUP_CHARS = 1_000_000
+#: What each further copy of a row adds to its seed.
+COPY_STEP = 0x632BE59BD9B4E019
 
 
 class Lattices:
@@ -71,6 +72,8 @@ class Lattices:
             possible = np.zeros(1 << 18, bool)
             possible[hashes >> np.uint64(46)] = True
             self.pieces[length] = hashes[order], numbers[order], weights[order], possible
+        self.longest = max(self.pieces, default=1)
+        self.block = max(BLOCK, self.longest)
         self.rare = (10.0 + len(ids)) ** -sharpness
         self.forget()
 
@@ -82,19 +85,37 @@ class Lattices:
 
     def learn(self, units: list[str]) -> None:
         """Add the lattices of units not seen before."""
-        new = sorted({u for u in units if u not in self.units}, key=len)
-        for size, group in itertools.groupby(new, key=len):
-            group = list(group)
-            together = max(1, BUILT_CELLS // (size * min(size, max(self.pieces, default=1))))
-            for at in range(0, len(group), together):
-                some = group[at : at + together]
-                self.units.update(zip(some, range(self.states, self.states + size * len(some), size)))
-                first, *columns = self._build(_codes(some), self.states, self.options)
-                self._append("first", self.states, first)
-                for name, column in zip(("up_to", "log", "next", "piece"), columns):
-                    self._append(name, self.options, column)
-                self.states += len(first)
-                self.options += len(columns[0])
+        parts = [(u, (len(u) - 1) // self.block * self.block, len(u)) for u in {u for u in units if u not in self.units}]
+        totals: dict[str, np.ndarray] = {}
+        while parts:
+            parts.sort(key=_length)
+            for size, group in itertools.groupby(parts, key=_length):
+                group = list(group)
+                together = max(1, BUILT_CELLS // (size * min(size, self.longest)))
+                for at in range(0, len(group), together):
+                    self._add(group[at : at + together], size, totals)
+            parts = [(u, start - self.block, start) for u, start, _ in parts if start]
+
+    def _add(self, parts: list[tuple[str, int, int]], size: int, totals: dict[str, np.ndarray]) -> None:
+        """Add equally long parts of units, as (unit, start, end), whose following parts have been added.
+
+        ``totals`` holds, for units added in part, the weight of all ways from each of the first positions after the part
+        to the unit's end. Only their ratios matter, so each part scales them anew and no length is too much for them.
+        """
+        follows = any(end < len(u) for u, _, end in parts)
+        codes = _codes([u[start : end + self.longest - 1].ljust(size + self.longest - 1) if follows else u[start:end] for u, start, end in parts])
+        at_end = np.eye(1, self.longest)[0]
+        after = np.array([totals.pop(u, at_end) for u, _, _ in parts])
+        left = np.array([len(u) - end for u, _, end in parts])
+        behind = np.array([self.units.get(u, -1) for u, _, _ in parts])
+        total, first, *columns = self._build(codes, size, after, left, behind)
+        totals.update((u, row / row.max()) for (u, start, _), row in zip(parts, total) if start)
+        self.units.update(zip([u for u, _, _ in parts], range(self.states, self.states + size * len(parts), size)))
+        self._append("first", self.states, first)
+        for name, column in zip(("up_to", "log", "next", "piece"), columns):
+            self._append(name, self.options, column)
+        self.states += len(first)
+        self.options += len(columns[0])
 
     def _append(self, name: str, used: int, values: np.ndarray) -> None:
         table = getattr(self, name)
@@ -103,30 +124,33 @@ class Lattices:
             setattr(self, name, table)
         table[used : used + len(values)] = values
 
-    def _build(self, codes: np.ndarray, states: int, options: int) -> tuple[np.ndarray, ...]:
-        """States and options of units of equal length, given as rows of character codes."""
-        rows, size = codes.shape
-        longest = min(size, max(self.pieces, default=1))
+    def _build(self, codes: np.ndarray, size: int, after: np.ndarray, left: np.ndarray, behind: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Totals of the first positions, then states and options, of the first ``size`` characters of each row of codes.
+
+        After them, a row's unit has ``left`` more characters with the totals ``after`` and states from ``behind`` on.
+        """
+        rows, longest = len(codes), min(codes.shape[1], self.longest)
         weight, piece = np.zeros((rows, size, longest)), np.zeros((rows, size, longest), np.int64)
         for length, hashes in enumerate(_hashes(codes, longest), 1):
             if length in self.pieces:
                 names, numbers, weights, possible = self.pieces[length]
-                row, i = np.nonzero(possible[hashes >> np.uint64(46)])
+                row, i = np.nonzero(possible[hashes[:, :size] >> np.uint64(46)])
                 at = np.minimum(np.searchsorted(names, hashes[row, i]), len(names) - 1)
                 known = names[at] == hashes[row, i]
                 row, i, at = row[known], i[known], at[known]
                 weight[row, i, length - 1] = weights[at]
                 piece[row, i, length - 1] = numbers[at]
+        codes = codes[:, :size]
         bare = weight[:, :, 0] == 0  # characters without a piece stand for their bytes
         weight[:, :, 0][bare] = self.rare
         piece[:, :, 0][bare] = np.where(codes[bare] < 128, self.byte_ids[codes[bare] & 127], -codes[bare].astype(np.int64))
-        total = np.ones((rows, size + 1))
+        total = np.concatenate([np.zeros((rows, size)), after], axis=1)
+        factors = 4.0 ** np.arange(1, longest + 1)  # a factor for each character keeps totals in range and changes no share
         for i in range(size - 1, -1, -1):
-            here = weight[:, i, : size - i]
-            # A factor for each character keeps long units in range and changes no share.
-            here *= total[:, i + 1 : i + 1 + here.shape[1]] * 4.0 ** np.arange(1, here.shape[1] + 1)
+            here = weight[:, i]
+            here *= total[:, i + 1 : i + 1 + longest] * factors
             total[:, i] = here.sum(axis=1)
-        share = (weight / total[:, :-1, None])[:, :, ::-1]  # long pieces are likelier and come first
+        share = (weight / total[:, :size, None])[:, :, ::-1]  # long pieces are likelier and come first
         row, i, back = np.nonzero(share > 0)
         share, length = share[row, i, back], longest - back
         counts = np.bincount(row * size + i, minlength=rows * size)
@@ -134,8 +158,9 @@ class Lattices:
         running = np.cumsum(share)
         up_to = running - np.repeat(np.concatenate([[0.0], running[ends[:-1] - 1]]), counts)
         up_to[ends - 1] = 2.0  # the last option takes what is left
-        following = np.where(i + length < size, states + row * size + i + length, -1)
-        return options + ends - counts, up_to, np.log(share), following, piece[row, i, length - 1]
+        beyond = i + length - size
+        following = np.where(beyond < 0, self.states + (row + 1) * size + beyond, np.where(beyond < left[row], behind[row] + beyond, -1))
+        return total[:, : self.longest], self.options + ends - counts, up_to, np.log(share), following, piece[row, i, length - 1]
 
     def descend(self, states: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a way from each state to its unit's end: all options taken, in order, and their number per state."""
@@ -168,11 +193,12 @@ class Lattices:
 
 
 def units_of(text: str) -> list[str]:
-    """The text with a space in front, cut into units."""
-    if not text:
-        return []
-    units = (" " + text.replace(" ", "\0 ")).split("\0") if "\0" not in text else CUT.findall(" " + text)
-    return units if len(max(units, key=len)) <= LONGEST_UNIT else CUT.findall(" " + text)
+    """The text with a space in front, cut before each space: no piece crosses these cuts."""
+    return [" " + unit for unit in text.split(" ")] if text else []
+
+
+def _length(part: tuple[str, int, int]) -> int:
+    return part[2] - part[1]
 
 
 def _codes(units: list[str]) -> np.ndarray:
@@ -203,6 +229,7 @@ class Search:
 
     def __init__(self, lattices: Lattices, units: list[str], seed: int):
         self.roots = np.fromiter(map(lattices.units.__getitem__, units), np.int64, len(units))
+        self.starts = np.cumsum([0, *map(len, units)])[:-1].astype(np.uint64)
         self.seed = np.uint64(seed & 0xFFFFFFFFFFFFFFFF)
         self.found: list[tuple[np.ndarray, float, float]] = []  # way, log-probability, waiting time
         self.sizes: list[np.ndarray] = []  # steps in each unit, for each way found
@@ -281,10 +308,10 @@ def sample_segmentations(lattices: Lattices, texts: list[str], seeds: list[int],
         opened = [s.open(lattices) for s in going]
         states = np.concatenate([o[4] for o in opened]) if opened else np.zeros(0, np.int64)
         counts = [len(o[4]) for o in opened]
-        # Each text, turn and unit has numbers of its own, wherever the text is processed.
+        # Each text, turn and character has a number of its own, wherever the text is processed.
         base = np.repeat(np.array([s.seed for s in going], np.uint64) + np.uint64(turn << 44), counts)
-        unit = np.concatenate([np.arange(o[3], o[3] + n) for o, n in zip(opened, counts)]) if opened else states
-        way, sizes = lattices.descend(states, base + (unit.astype(np.uint64) << np.uint64(8)))
+        starts = np.concatenate([s.starts[o[3] :] for s, o in zip(going, opened)]) if opened else base
+        way, sizes = lattices.descend(states, base + starts)
         ends = np.cumsum(counts)
         steps = np.concatenate([[0], np.cumsum(sizes)])
         logs = lattices.log[way].astype(np.float64)
@@ -305,34 +332,44 @@ def _inclusion(log: float, limit: float) -> float:
 def segment_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", k: int = 2, sharpness: float = 0.5) -> DataFrame:
     """Up to ``k`` different sampled segmentations of each text, in the order drawn.
 
-    Returns a row for each: the identifier, ``sample`` (from 0), its piece ``ids``, its ``log_prob``, and
+    Returns a row for each: the identifier, ``sample`` (from 0), its piece ``ids``, its ``log_prob``,
     ``log_inclusion``, the log of the probability that a sample of this size holds it (for weights that
-    undo the sampling). The noise depends on the identifier alone, so equal rows get equal samples. Null
-    and empty texts have one segmentation without pieces; texts with fewer than ``k`` segmentations get
-    all of them. An empty table gives an empty result.
+    undo the sampling), and ``restored``, whether the ids decode to exactly the text. The noise depends on the
+    identifier and on how many rows right before have the same one, so copies that follow one another get samples
+    of their own. Null and empty texts have one segmentation without pieces; texts with fewer than ``k``
+    segmentations get all of them. An empty table gives an empty result.
     """
     with open(model_file, "rb") as file:
         model = file.read()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("seed"))
-    names = [id_col, "sample", "ids", "log_prob", "log_inclusion"]
-    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, sample int, ids array<int>, log_prob double, log_inclusion double"
+    names = [id_col, "sample", "ids", "log_prob", "log_inclusion", "restored"]
+    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, sample int, ids array<int>, log_prob double, log_inclusion double, restored boolean"
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = kept(f"lattices{zlib.crc32(model)}_{sharpness}", lambda: Lattices(model, sharpness))
+        spellings = kept(f"spellings{zlib.crc32(model)}", lambda: piece_spellings(model))
+        last, copies = None, 0
         for batch in batches:
             for start, end in _groups(batch.column("text")):
                 part = batch.slice(start, end - start)
-                found = sample_segmentations(lattices, [t or "" for t in part.column("text").to_pylist()], part.column("seed").to_pylist(), k)
+                seeds = []
+                for seed in part.column("seed").to_pylist():
+                    last, copies = seed, copies + 1 if seed == last else 0
+                    seeds.append(seed + copies * COPY_STEP)
+                found = sample_segmentations(lattices, [t or "" for t in part.column("text").to_pylist()], seeds, k)
                 drawn = [s for samples in found for s in samples]
                 counts = np.array([len(samples) for samples in found])
                 ids = [lattices.ids(way) for way, _, _ in drawn]
                 offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+                rows_of = pa.array(np.repeat(np.arange(len(counts)), counts))
                 columns = [
-                    part.column("id").take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+                    part.column("id").take(rows_of),
                     pa.array(np.concatenate([np.arange(n) for n in counts]).astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))),
+                    lists,
                     pa.array([log for _, log, _ in drawn], pa.float64()),
                     pa.array([inclusion for _, _, inclusion in drawn], pa.float64()),
+                    pc.equal(spell(lists, spellings), part.column("text").fill_null("").cast(pa.large_binary()).take(rows_of)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -350,17 +387,41 @@ def _groups(texts: pa.Array) -> list[tuple[int, int]]:
     return [(a, b) for a, b in zip(bounds, [*bounds[1:], len(texts)]) if a < b]
 
 
+def piece_spellings(model: bytes) -> pa.Array:
+    """The bytes that each piece of a vocabulary stands for, by its id."""
+    vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
+    pieces = [(vocabulary.id_to_piece(i), vocabulary.is_byte(i)) for i in range(vocabulary.get_piece_size())]
+    return pa.array([bytes([int(p[3:5], 16)]) if byte else p.replace(SPACE, " ").encode() for p, byte in pieces], pa.large_binary())
+
+
+def spell(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The bytes of each list of piece ids, without the space in front; null for null."""
+    flat = spellings.take(lists.flatten())
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    # The taken pieces lie one after another, so a list's bytes only need their bounds.
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(flat).fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    bounds = ends[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)]
+    filled = bounds[:-1][sizes > 0]
+    data = np.delete(np.frombuffer(flat.buffers()[2] or b"", np.uint8)[: ends[-1]], filled)
+    bounds -= np.concatenate([[0], np.cumsum(sizes > 0)])
+    joined = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return pc.if_else(lists.is_valid(), joined, pa.scalar(None, pa.large_binary()))
+
+
 def decode(ids: Column, model_file: str) -> Column:
-    """The text that piece ids stand for: exactly the one they were made from."""
+    """The text that piece ids stand for: exactly the one they were made from. Null gives null.
+
+    Ids that end within a character, as those of a text cut anywhere may, give a replacement character there.
+    """
     with open(model_file, "rb") as file:
         model = file.read()
 
     @F.arrow_udf("string")
     def join(lists: pa.Array) -> pa.Array:
-        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-        count = range(vocabulary.get_piece_size())
-        parts = [bytes([int(vocabulary.id_to_piece(i)[3:5], 16)]) if vocabulary.is_byte(i) else vocabulary.id_to_piece(i).replace(SPACE, " ").encode() for i in count]
-        found = [b"".join(map(parts.__getitem__, l.as_py()))[1:] if l.is_valid else None for l in lists]
-        return pa.array([t if t is None else t.decode("utf-8", "replace") for t in found], pa.string())
+        found = spell(lists, kept(f"spellings{zlib.crc32(model)}", lambda: piece_spellings(model)))
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t if t is None else t.decode("utf-8", "replace") for t in found.to_pylist()], pa.string())
 
     return join(ids)
