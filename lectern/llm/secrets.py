@@ -136,11 +136,12 @@ class Automaton:
         return (total + math.log(max(self.stops[state] / self.visits[state], UNSEEN))) / (len(string) + 1)
 
 
-def learn_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_docs: int = TRAINING_DOCS, most_strings: int = TRAINING_STRINGS) -> dict[str, Automaton]:
+def learn_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_docs: int = TRAINING_DOCS, most_strings: int = TRAINING_STRINGS, longest: int = LONGEST_EXAMPLE) -> dict[str, Automaton]:
     """An automaton for each kind the patterns find, and ``ordinary`` for other long tokens.
 
     Learns from about ``most_docs`` documents picked by a hash of their identifier, and from up to
-    ``most_strings`` different strings of each kind in them. Kinds without examples are missing.
+    ``most_strings`` different strings of each kind in them, none over ``longest`` characters. Kinds without
+    examples are missing. Strings of any length are scored.
     """
     share = most_docs / max(docs.count(), 1)
     texts = docs.where((spread(id_col) < share) & F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
@@ -152,7 +153,7 @@ def learn_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 text = text.as_py()
                 taken = patterns(text)
                 found += [(KINDS[kind], value) for _, kind, _, value in taken] + [("ordinary", m[0]) for m in others(text, taken)]
-            found = [f for f in found if len(f[1]) <= LONGEST_EXAMPLE]
+            found = [f for f in found if len(f[1]) <= longest]
             yield pa.record_batch({"kind": pa.array([f[0] for f in found], pa.string()), "value": pa.array([f[1] for f in found], pa.string())})
 
     strings = texts.mapInArrow(examples, "kind string, value string").distinct().persist()
