@@ -11,6 +11,7 @@ from lectern.operators import correlation as corr
 from lectern.operators import ordering
 from lectern.operators import regression
 from lectern.operators import telemetry as tm
+from lectern.operators.bootstrap import correlation_intervals
 from lectern.operators.rank_correlation import rank_correlations
 from lectern.schemas import FACTORS, MEASURES, TARGET, TELEMETRY_COLUMNS
 from lectern.session import read_table, work_dir
@@ -100,6 +101,11 @@ def energy_rank_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return rank_correlations(telemetry(spark, folder), TARGET, FACTORS)
 
 
+def energy_correlation_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of energy rate with each factor, and the 95% interval that other samples of lines would give."""
+    return correlation_intervals(telemetry(spark, folder), "line_no", TARGET, FACTORS)
+
+
 COVARIANCE_POP_PAIRS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f}' AS factor, regr_count({f}, {TARGET}) AS n, covar_pop({TARGET}, {f}) AS cov FROM telemetry"
     for f in FACTORS
