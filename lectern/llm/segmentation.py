@@ -85,37 +85,42 @@ class Lattices:
 
     def learn(self, units: list[str]) -> None:
         """Add the lattices of units not seen before."""
-        parts = [(u, (len(u) - 1) // self.block * self.block, len(u)) for u in {u for u in units if u not in self.units}]
-        totals: dict[str, np.ndarray] = {}
-        while parts:
-            parts.sort(key=_length)
-            for size, group in itertools.groupby(parts, key=_length):
-                group = list(group)
-                together = max(1, BUILT_CELLS // (size * min(size, self.longest)))
-                for at in range(0, len(group), together):
-                    self._add(group[at : at + together], size, totals)
-            parts = [(u, start - self.block, start) for u, start, _ in parts if start]
-
-    def _add(self, parts: list[tuple[str, int, int]], size: int, totals: dict[str, np.ndarray]) -> None:
-        """Add equally long parts of units, as (unit, start, end), whose following parts have been added.
-
-        ``totals`` holds, for units added in part, the weight of all ways from each of the first positions after the part
-        to the unit's end. Only their ratios matter, so each part scales them anew and no length is too much for them.
+        new = sorted({u for u in units if u not in self.units}, key=len)
+        for size, group in itertools.groupby(new, key=len):
+            group = list(group)
+            if size > self.block:
+                self._learn_long(group, size)
+                continue
+            for some in self._together(group, size):
+                self._add(some, _codes(some), size)
+
+    def _together(self, group: list, size: int) -> Iterator[list]:
+        count = max(1, BUILT_CELLS // (size * min(size, self.longest)))
+        return (group[at : at + count] for at in range(0, len(group), count))
+
+    def _learn_long(self, units: list[str], size: int) -> None:
+        """Add equally long units in blocks, the last one first.
+
+        A block needs the weight of all ways from each of the first positions after it to the unit's end. Only their
+        ratios matter, so each block scales them anew and no length is too much for them.
         """
-        follows = any(end < len(u) for u, _, end in parts)
-        codes = _codes([u[start : end + self.longest - 1].ljust(size + self.longest - 1) if follows else u[start:end] for u, start, end in parts])
-        at_end = np.eye(1, self.longest)[0]
-        after = np.array([totals.pop(u, at_end) for u, _, _ in parts])
-        left = np.array([len(u) - end for u, _, end in parts])
-        behind = np.array([self.units.get(u, -1) for u, _, _ in parts])
-        total, first, *columns = self._build(codes, size, after, left, behind)
-        totals.update((u, row / row.max()) for (u, start, _), row in zip(parts, total) if start)
-        self.units.update(zip([u for u, _, _ in parts], range(self.states, self.states + size * len(parts), size)))
+        for some in self._together(units, self.block):
+            start, end, after = (size - 1) // self.block * self.block, size, None
+            while end:
+                codes = _codes([u[start : end + self.longest - 1].ljust(end - start + self.longest - 1) if after is not None else u[start:] for u in some])
+                behind = None if after is None else np.array([self.units[u] for u in some])
+                total = self._add(some, codes, end - start, after, behind, size - end)
+                start, end, after = max(start - self.block, 0), start, total / total.max(axis=1, keepdims=True)
+
+    def _add(self, units: list[str], codes: np.ndarray, size: int, after: np.ndarray | None = None, behind: np.ndarray | None = None, left: int = 0) -> np.ndarray:
+        total, first, *columns = self._build(codes, size, after, behind, left)
+        self.units.update(zip(units, range(self.states, self.states + size * len(units), size)))
         self._append("first", self.states, first)
         for name, column in zip(("up_to", "log", "next", "piece"), columns):
             self._append(name, self.options, column)
         self.states += len(first)
         self.options += len(columns[0])
+        return total
 
     def _append(self, name: str, used: int, values: np.ndarray) -> None:
         table = getattr(self, name)
@@ -124,10 +129,10 @@ class Lattices:
             setattr(self, name, table)
         table[used : used + len(values)] = values
 
-    def _build(self, codes: np.ndarray, size: int, after: np.ndarray, left: np.ndarray, behind: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _build(self, codes: np.ndarray, size: int, after: np.ndarray | None, behind: np.ndarray | None, left: int) -> tuple[np.ndarray, ...]:
         """Totals of the first positions, then states and options, of the first ``size`` characters of each row of codes.
 
-        After them, a row's unit has ``left`` more characters with the totals ``after`` and states from ``behind`` on.
+        After them, a row's unit ends or has ``left`` more characters, with the totals ``after`` and states from ``behind`` on.
         """
         rows, longest = len(codes), min(codes.shape[1], self.longest)
         weight, piece = np.zeros((rows, size, longest)), np.zeros((rows, size, longest), np.int64)
@@ -144,11 +149,12 @@ class Lattices:
         bare = weight[:, :, 0] == 0  # characters without a piece stand for their bytes
         weight[:, :, 0][bare] = self.rare
         piece[:, :, 0][bare] = np.where(codes[bare] < 128, self.byte_ids[codes[bare] & 127], -codes[bare].astype(np.int64))
-        total = np.concatenate([np.zeros((rows, size)), after], axis=1)
+        total = np.zeros((rows, size + self.longest))
+        total[:, size:] = np.eye(1, self.longest) if after is None else after
         factors = 4.0 ** np.arange(1, longest + 1)  # a factor for each character keeps totals in range and changes no share
         for i in range(size - 1, -1, -1):
-            here = weight[:, i]
-            here *= total[:, i + 1 : i + 1 + longest] * factors
+            here = weight[:, i, : size - i if after is None else longest]
+            here *= total[:, i + 1 : i + 1 + here.shape[1]] * factors[: here.shape[1]]
             total[:, i] = here.sum(axis=1)
         share = (weight / total[:, :size, None])[:, :, ::-1]  # long pieces are likelier and come first
         row, i, back = np.nonzero(share > 0)
@@ -159,7 +165,8 @@ class Lattices:
         up_to = running - np.repeat(np.concatenate([[0.0], running[ends[:-1] - 1]]), counts)
         up_to[ends - 1] = 2.0  # the last option takes what is left
         beyond = i + length - size
-        following = np.where(beyond < 0, self.states + (row + 1) * size + beyond, np.where(beyond < left[row], behind[row] + beyond, -1))
+        after_it = -1 if behind is None else np.where(beyond < left, behind[row] + beyond, -1)
+        following = np.where(beyond < 0, self.states + (row + 1) * size + beyond, after_it)
         return total[:, : self.longest], self.options + ends - counts, up_to, np.log(share), following, piece[row, i, length - 1]
 
     def descend(self, states: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,11 +201,9 @@ class Lattices:
 
 def units_of(text: str) -> list[str]:
     """The text with a space in front, cut before each space: no piece crosses these cuts."""
-    return [" " + unit for unit in text.split(" ")] if text else []
-
-
-def _length(part: tuple[str, int, int]) -> int:
-    return part[2] - part[1]
+    if not text:
+        return []
+    return (" " + text.replace(" ", "\0 ")).split("\0") if "\0" not in text else [" " + unit for unit in text.split(" ")]
 
 
 def _codes(units: list[str]) -> np.ndarray:
@@ -227,9 +232,10 @@ def uniform(seeds: np.ndarray) -> np.ndarray:
 class Search:
     """What is known of one text's segmentations: those found, and a heap of the branches left behind."""
 
-    def __init__(self, lattices: Lattices, units: list[str], seed: int):
+    def __init__(self, lattices: Lattices, text: str, units: list[str], seed: int):
         self.roots = np.fromiter(map(lattices.units.__getitem__, units), np.int64, len(units))
-        self.starts = np.cumsum([0, *map(len, units)])[:-1].astype(np.uint64)
+        #: The byte at which each unit starts.
+        self.starts = np.flatnonzero(np.frombuffer((" " * bool(text) + text).encode("utf-8", "surrogatepass"), np.uint8) == 32).astype(np.uint64)
         self.seed = np.uint64(seed & 0xFFFFFFFFFFFFFFFF)
         self.found: list[tuple[np.ndarray, float, float]] = []  # way, log-probability, waiting time
         self.sizes: list[np.ndarray] = []  # steps in each unit, for each way found
@@ -302,13 +308,13 @@ def sample_segmentations(lattices: Lattices, texts: list[str], seeds: list[int],
         lattices.forget()
     split = [units_of(t) for t in texts]
     lattices.learn([u for units in split for u in units])
-    searches = [Search(lattices, u, s) for u, s in zip(split, seeds)]
+    searches = [Search(lattices, t, u, s) for t, u, s in zip(texts, split, seeds)]
     for turn in range(k):
         going = [s for s in searches if s.branches]
         opened = [s.open(lattices) for s in going]
         states = np.concatenate([o[4] for o in opened]) if opened else np.zeros(0, np.int64)
         counts = [len(o[4]) for o in opened]
-        # Each text, turn and character has a number of its own, wherever the text is processed.
+        # Each text, turn and byte has a number of its own, wherever the text is processed.
         base = np.repeat(np.array([s.seed for s in going], np.uint64) + np.uint64(turn << 44), counts)
         starts = np.concatenate([s.starts[o[3] :] for s, o in zip(going, opened)]) if opened else base
         way, sizes = lattices.descend(states, base + starts)
