@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -40,7 +41,10 @@ CACHED_WORDS = 400_000
 #: Key ranges, each sorted and written by one task, and records in a file at most.
 MOST_RANGES, SHARD_RECORDS = 4_000, 20_000
 #: Words with capitals, punctuation, digits and different white space between and around them.
-PROBE = " Two  words,\tthen 12 more:\n\n\"don't\" Stop... ".encode()
+PROBE = " Two  words,\tthen 12 more:\n\n\"don't\" Stop... déjà größer. ".encode()
+#: Most words: letters that no normalisation changes, then punctuation, which tokenizers part from letters.
+PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
+ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 INDEX_SCHEMA = "doc_id bigint, shard bigint, offset bigint, size bigint, n_tokens bigint, ids_crc32 bigint"
 
 
@@ -76,8 +80,9 @@ class WordEncoder:
     """Encodes whole texts word by word, remembering the ids of words it has seen.
 
     This gives the tokenizer's own ids if it treats words apart: white space only separates tokens, and case doesn't
-    matter. PROBE tells whether it does. For other tokenizers, and for texts that may hold special tokens,
-    whole texts go to the tokenizer.
+    matter. PROBE tells whether it does, and whether the letters of a plain word can go straight to the tokenizer's
+    model, which takes a fraction of the time. For other tokenizers, and for texts that may hold special tokens, whole
+    texts go to the tokenizer.
     """
 
     def __init__(self, tokenizer: str):
@@ -85,25 +90,55 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and t.content.startswith("<|")]
         self.mark, self.mark_id = special[0] if special else ("", None)
-        self.forget(0)
-        self.words_apart = bool(special)
-        self.words_apart = self.words_apart and self.encode([PROBE])[0].tolist() == self._whole(PROBE).tolist()
+        self.model, self.words_apart = self.tokenizer.model, bool(special)
+        # Models may know a letter by other characters, such as one for each of its bytes.
+        split = self.tokenizer.pre_tokenizer
+        self.spelt = {ord(c): "".join(piece for piece, _ in split.pre_tokenize_str(c)) for c in ACCENTED} if split else {}
+        for self.plain in (True, False):
+            self.forget(0)
+            if self.encode([PROBE])[0].tolist() == self._whole(PROBE).tolist():
+                break
+        else:
+            self.words_apart = False
 
     def forget(self, keep: int) -> None:
         """Forget all words but those learned first, among which are the commonest."""
         self.known = dict(itertools.islice(self.known.items(), keep)) if keep else {}
+        self.tails: dict[bytes, list[int]] = {b"": []}
         self.starts = self.starts[: keep + 1].copy() if keep else np.zeros(1, np.int64)
         self.ids = self.ids[: self.starts[-1]].copy() if keep else np.zeros(0, np.uint32)
 
-    def learn(self, words: list[bytes], together: int = 64) -> None:
-        """Remember new words. Many are encoded at a time, with a special token after each to tell them apart."""
+    def learn(self, words: list[bytes]) -> None:
+        """Remember new words."""
+        ids, ends, learned, others = [], [], [], []
+        for word in words:
+            plain = self.plain and PLAIN.fullmatch(word)
+            if not plain:
+                others.append(word)
+                continue
+            letters, tail = plain.groups()
+            if tail not in self.tails:
+                self.tails[tail] = self.tokenizer.encode(tail.decode(), add_special_tokens=False).ids
+            ids += [token.id for token in self.model.tokenize(letters.decode().translate(self.spelt))]
+            ids += self.tails[tail]
+            ends.append(len(ids))
+            learned.append(word)
+        self._remember(learned, np.array(ids, np.uint32), np.array(ends, np.int64))
+        if others:
+            self._remember(others, *self._marked(others))
+
+    def _marked(self, words: list[bytes], together: int = 64) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words and where each word's end. Many are encoded at a time, with a special token after each to tell them apart."""
         groups = [words[i : i + together] for i in range(0, len(words), together)]
         texts = ["".join(w.decode("utf-8", "replace") + self.mark for w in group) for group in groups]
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-        ends = np.flatnonzero(ids == self.mark_id)
+        marks = np.flatnonzero(ids == self.mark_id)
+        return np.delete(ids, marks), marks - np.arange(len(marks))
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + ends - np.arange(len(ends))])
-        self.ids = np.concatenate([self.ids, np.delete(ids, ends)])
+        self.starts = np.concatenate([self.starts, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
